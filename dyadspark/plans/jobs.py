@@ -8,10 +8,11 @@ preferred vendors ``V00``/``V01``); list-based jobs name the key list to read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dyadspark.operators import catalog as cat_ops
-from dyadspark.operators import curation, selection
-from dyadspark.sources import tables
+from dyadspark.operators import curation, manifest, selection
+from dyadspark.sources import store, tables
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -202,3 +203,159 @@ def cohort_session_keys(spark, data_dir, keys_from="complete", out_path=None):
 
 def cohort_report(spark, data_dir):
     return curation.cohort_report(clean_interaction_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- store and manifests
+
+
+def _ids(spark, data_dir, list_name):
+    return _keys(spark, data_dir, list_name).select(F.col("key").alias("file_id"))
+
+
+def asset_manifest(spark, data_dir, list_name="single_ids", include_video=True, groups=None):
+    return manifest.asset_manifest(_ids(spark, data_dir, list_name), _t(spark, data_dir, "filelist"),
+                                   _t(spark, data_dir, "asset_registry"), include_video, groups)
+
+
+def audio_metadata_manifest(spark, data_dir, list_name="single_ids"):
+    return asset_manifest(spark, data_dir, list_name, include_video=False, groups=["metadata"])
+
+
+def fetch_assets(spark, data_dir, list_name="single_ids", include_video=True, groups=None,
+                 dry_run=True, source_root=None, out_root=None):
+    """Fetch statuses of every manifest asset; with ``source_root`` and ``out_root`` also copy media."""
+    from dyadspark.plans import ingest
+    return ingest.fetch_assets(
+        _ids(spark, data_dir, list_name), _t(spark, data_dir, "filelist"),
+        _t(spark, data_dir, "asset_registry"), _t(spark, data_dir, "remote_objects"),
+        _t(spark, data_dir, "metadata_docs"), include_video=include_video, groups=groups,
+        dry_run=dry_run, source_root=source_root, out_root=out_root)
+
+
+def archive_plan(spark, data_dir, label=None, split=None, batches=None, archive_list=None):
+    return manifest.archive_plan(_t(spark, data_dir, "filelist"), label, split, batches, archive_list)
+
+
+def pending_archives(spark, data_dir, label=None, split=None, batches=None, archive_list=None):
+    plan = archive_plan(spark, data_dir, label, split, batches, archive_list)
+    return manifest.pending_archives(plan, _t(spark, data_dir, "done_shards"))
+
+
+def archive_sizes(spark, data_dir, label=None, split=None, batches=None, archive_list=None):
+    plan = archive_plan(spark, data_dir, label, split, batches, archive_list)
+    return manifest.archive_sizes(plan, _t(spark, data_dir, "remote_objects"))
+
+
+def feature_availability(spark, data_dir, list_name="single_ids"):
+    return manifest.feature_availability(
+        _ids(spark, data_dir, list_name), _t(spark, data_dir, "filelist"),
+        _t(spark, data_dir, "asset_registry"), _t(spark, data_dir, "remote_objects"))
+
+
+def missing_required_assets(spark, data_dir):
+    return manifest.missing_required_assets(_t(spark, data_dir, "filelist"),
+                                            _t(spark, data_dir, "remote_objects"))
+
+
+def cohort_download_plan(spark, data_dir):
+    keys = cohort_session_keys(spark, data_dir)
+    return manifest.download_plan(keys, _t(spark, data_dir, "filelist"),
+                                  _t(spark, data_dir, "asset_registry"),
+                                  _t(spark, data_dir, "remote_objects"))
+
+
+def bundle_features(spark, data_dir, list_name="single_ids", groups=None):
+    return manifest.bundle_features(
+        _ids(spark, data_dir, list_name), _t(spark, data_dir, "filelist"),
+        _t(spark, data_dir, "asset_registry"), _t(spark, data_dir, "remote_objects"), groups)
+
+
+def bundle_metadata(spark, data_dir, list_name="single_ids"):
+    return manifest.bundle_entries(
+        _ids(spark, data_dir, list_name), _t(spark, data_dir, "filelist"),
+        _t(spark, data_dir, "asset_registry"), _t(spark, data_dir, "remote_objects"),
+        _t(spark, data_dir, "metadata_docs"))
+
+
+def scan_timed_metadata(spark, data_dir):
+    return store.scan_timed_metadata(_t(spark, data_dir, "metadata_docs"))
+
+
+def scan_annotations(spark, data_dir):
+    return store.scan_annotations(_t(spark, data_dir, "metadata_docs"))
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def _ingest(spark, data_dir, selection_df, include_video=True, groups=None, dry_run=False,
+            out_root=None, source_root=None):
+    from dyadspark.plans import ingest
+    return ingest.ingest_recordings(
+        selection_df, _t(spark, data_dir, "filelist"), _t(spark, data_dir, "asset_registry"),
+        _t(spark, data_dir, "remote_objects"), _t(spark, data_dir, "metadata_docs"),
+        include_video=include_video, groups=groups, dry_run=dry_run, out_root=out_root,
+        source_root=source_root)
+
+
+def ingest_recordings(spark, data_dir, list_name="single_ids", include_video=True, groups=None,
+                      dry_run=False, out_root=None, source_root=None):
+    """Ingest an explicit id list; distinct ids keep their first position as ``member_rank``."""
+    keys = _keys(spark, data_dir, list_name)
+    firsts = keys.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("pos").alias("_p"))
+    ranked = selection.rank_within(firsts.withColumn("_g", F.lit(0)), ["_g"], ["_p"], "member_rank")
+    chosen = ranked.select(F.col("key").alias("file_id"), F.lit(0).alias("group_rank"), "member_rank")
+    return _ingest(spark, data_dir, chosen, include_video, groups, dry_run, out_root, source_root)
+
+
+def ingest_session_keys(spark, data_dir, list_name="all_sessions", label="naturalistic", split="test",
+                        groups=("metadata",), include_video=False, dry_run=False, out_root=None,
+                        source_root=None):
+    """Resolve a session key list to all its recordings and ingest their metadata."""
+    resolved = selection.resolve_keys(_keys(spark, data_dir, list_name), _t(spark, data_dir, "filelist"),
+                                      "session", label, split)
+    chosen = resolved.select("file_id", F.col("key_pos").alias("group_rank"), "member_rank")
+    return _ingest(spark, data_dir, chosen, include_video, list(groups) if groups else None, dry_run,
+                   out_root, source_root)
+
+
+def ingest_random_sample(spark, data_dir, n=10, seed=42, label="improvised", split="dev",
+                         dry_run=False, out_root=None, source_root=None):
+    """Ingest all assets of a seeded sample of preferred-vendor recordings."""
+    chosen = selection.sample_recordings(_t(spark, data_dir, "filelist"), n, seed, label, split)
+    return _ingest(spark, data_dir, chosen.select("file_id", "group_rank", "member_rank"), True, None,
+                   dry_run, out_root, source_root)
+
+
+def ingest_interaction_pairs(spark, data_dir, list_name="pair_keys", num_pairs=1, label="improvised",
+                             split="dev", dry_run=False, out_root=None, source_root=None):
+    """Ingest both sides of the first two recordings of requested conversations."""
+    chosen = selection.interaction_pairs(_keys(spark, data_dir, list_name), _t(spark, data_dir, "filelist"),
+                                         num_pairs, label, split)
+    return _ingest(spark, data_dir, chosen.select("file_id", "group_rank", "member_rank"), True, None,
+                   dry_run, out_root, source_root)
+
+
+def write_json_bundles(spark, data_dir, list_name="single_ids", out_root=None):
+    """Write each listed recording's JSON bundle into its archive folder under ``out_root``."""
+    from dyadspark.plans import ingest
+    out_root = out_root or ingest.default_output_root(spark, "json_bundles")
+    requested = _ids(spark, data_dir, list_name)
+    filelist = _t(spark, data_dir, "filelist")
+    entries = manifest.bundle_entries(requested, filelist, _t(spark, data_dir, "asset_registry"),
+                                      _t(spark, data_dir, "remote_objects"),
+                                      _t(spark, data_dir, "metadata_docs"))
+    located = manifest.locate_requested(requested, filelist, require_found=False)
+    return ingest.write_json_bundles(entries, located, out_root)
+
+
+def write_feature_bundles(spark, data_dir, source_root, list_name="single_ids", groups=None,
+                          out_root=None):
+    """Write each listed recording's tensors from ``source_root`` as one NPZ under ``out_root``."""
+    from dyadspark.plans import ingest
+    out_root = out_root or ingest.default_output_root(spark, "feature_bundles")
+    requested = _ids(spark, data_dir, list_name)
+    located, objects = manifest.tensor_objects(
+        requested, _t(spark, data_dir, "filelist"), _t(spark, data_dir, "asset_registry"),
+        _t(spark, data_dir, "remote_objects"), groups)
+    return ingest.write_feature_bundles(objects, located, source_root, out_root)

@@ -154,11 +154,13 @@ def scan_key_list(key_lists: DataFrame, list_name: str, validate: bool = True) -
 
 
 def require_keys(keys: DataFrame, pattern: str, what: str) -> DataFrame:
-    """Fail the job on the first key that is not wholly of ``pattern``; otherwise pass rows through."""
-    good = F.coalesce(F.col("key").rlike(pattern), F.lit(False))
-    return keys.where(
-        F.when(good, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit(f"malformed {what} key: '"),
-                                   F.coalesce(F.col("key"), F.lit("null")), F.lit("'"))))
-        .cast("boolean")
-    )
+    """Fail on the first key that is not wholly of ``pattern``; otherwise return the keys unchanged.
+
+    Key lists are small, so the check runs at once as a bounded action (at most one offending row
+    reaches the driver). Checking eagerly also keeps the condition out of the optimized plan, where it
+    could be inferred onto the catalog side of a join.
+    """
+    bad = keys.where(~F.coalesce(F.col("key").rlike(pattern), F.lit(False))).select("key").limit(1).collect()
+    if bad:
+        raise ValueError(f"malformed {what} key: {bad[0]['key']!r}")
+    return keys
