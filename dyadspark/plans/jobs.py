@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dyadspark.operators import audio
 from dyadspark.operators import catalog as cat_ops
 from dyadspark.operators import curation, manifest, selection
 from dyadspark.sources import store, tables
@@ -359,3 +360,59 @@ def write_feature_bundles(spark, data_dir, source_root, list_name="single_ids",
         requested, _t(spark, data_dir, "filelist"), _t(spark, data_dir, "asset_registry"),
         _t(spark, data_dir, "remote_objects"), groups)
     return ingest.write_feature_bundles(objects, located, source_root, out_root)
+
+
+# ---------------------------------------------------------------- local audio
+
+
+def scan_audio_files(spark, data_dir):
+    return audio.scan_audio_files(_t(spark, data_dir, "local_files"))
+
+
+def discover_pairs(spark, data_dir):
+    return audio.discover_pairs(scan_audio_files(spark, data_dir))
+
+
+def channel_map(spark, data_dir, order="file_id", out_path=None):
+    cmap = audio.channel_map(discover_pairs(spark, data_dir), order)
+    if out_path:
+        audio.write_channel_map(cmap, out_path)
+    return cmap.select(*audio.CHANNEL_MAP_COLUMNS)
+
+
+def vad_segments(spark, data_dir):
+    return audio.vad_segments(_t(spark, data_dir, "local_files"))
+
+
+def merge_vad(spark, data_dir, out_root=None):
+    local = _t(spark, data_dir, "local_files")
+    cmap = audio.channel_map(discover_pairs(spark, data_dir))
+    merged = audio.merge_vad(cmap, audio.vad_segments(local))
+    if out_root:
+        from dyadspark.sinks import files
+        todo = merged.where("valid").select(
+            F.concat(F.lit(out_root.rstrip("/") + "/vad/"), F.col("interaction_key"), F.lit(".json")).alias("path"),
+            F.to_json("vad").alias("data"))
+        files.write_files(todo).count()
+    return merged.select("interaction_key", "vad", "valid")
+
+
+def decode_mono(spark, data_dir):
+    return audio.decode_mono(_t(spark, data_dir, "local_files"))
+
+
+def resample_audio(spark, data_dir):
+    return audio.resample_audio(_t(spark, data_dir, "local_files"))
+
+
+def merge_stereo(spark, data_dir, out_root=None):
+    from dyadspark.plans import preprocess
+    local = _t(spark, data_dir, "local_files")
+    cmap = audio.channel_map(discover_pairs(spark, data_dir))
+    return preprocess.merge_stereo(cmap, local, out_root)
+
+
+def preprocess_pairs(spark, data_dir, out_root=None):
+    from dyadspark.plans import ingest, preprocess
+    out_root = out_root or ingest.default_output_root(spark, "preprocess")
+    return preprocess.preprocess_pairs(_t(spark, data_dir, "local_files"), out_root)
