@@ -416,3 +416,29 @@ def preprocess_pairs(spark, data_dir, out_root=None):
     from dyadspark.plans import ingest, preprocess
     out_root = out_root or ingest.default_output_root(spark, "preprocess")
     return preprocess.preprocess_pairs(_t(spark, data_dir, "local_files"), out_root)
+
+
+def match_local_files(spark, data_dir, root=None):
+    from dyadspark.sources import local
+    return local.match_local_files(_t(spark, data_dir, "filelist"), _t(spark, data_dir, "local_files"),
+                                   root or local.DEFAULT_ROOT)
+
+
+def modality_status(spark, data_dir, root=None):
+    from dyadspark.sources import local
+    return local.modality_status(match_local_files(spark, data_dir, root))
+
+
+def scan_recordings(spark, data_dir):
+    from dyadspark.sources import local
+    return local.scan_recordings(_t(spark, data_dir, "local_files"))
+
+
+def scan_features(spark, data_dir):
+    from dyadspark.sources import local
+    return local.scan_features(_t(spark, data_dir, "local_files"))
+
+
+def downcast_floats(spark, data_dir):
+    from dyadspark.sources import local
+    return local.downcast_floats(_t(spark, data_dir, "local_files"))
