@@ -442,3 +442,26 @@ def scan_features(spark, data_dir):
 def downcast_floats(spark, data_dir):
     from dyadspark.sources import local
     return local.downcast_floats(_t(spark, data_dir, "local_files"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_roots(spark, name, out_root):
+    from dyadspark.plans import ingest
+    root = out_root or ingest.default_output_root(spark, name)
+    return f"{root.rstrip('/')}/table", f"{root.rstrip('/')}/checkpoint"
+
+
+def stream_catalog_interactions(spark, data_dir, out_root=None):
+    """Read the catalog file of ``data_dir`` as a stream and keep per-conversation state."""
+    from dyadspark.streaming import catalog
+    table, checkpoint = _stream_roots(spark, "stream_catalog", out_root)
+    return catalog.stream_catalog_interactions(spark, data_dir, table, checkpoint, "filelist.parquet")
+
+
+def stream_local_pairs(spark, data_dir, out_root=None):
+    """Read the local folder listing of ``data_dir`` as a stream and keep per-conversation pairs."""
+    from dyadspark.streaming import local_pairs
+    table, checkpoint = _stream_roots(spark, "stream_pairs", out_root)
+    return local_pairs.stream_local_pairs(spark, data_dir, table, checkpoint, "local_files.parquet")
