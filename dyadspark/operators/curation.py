@@ -8,7 +8,7 @@ relationship detail and follows it through the personality-score filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dyadspark.functions import ids
@@ -147,9 +147,9 @@ def relationship_counts(clean_table: DataFrame) -> DataFrame:
     """Cohort rows per non-null relationship detail, ranked from 1 by count then detail."""
     counts = (filter_cohort(clean_table).where(F.col("relationship_detail").isNotNull())
               .groupBy("relationship_detail").agg(F.count(F.lit(1)).alias("n")))
-    ranked = sorted_ordinal(counts.withColumn("_neg", -F.col("n")), ["_neg", "relationship_detail"],
-                            "_r")
-    return ranked.select("relationship_detail", "n", (F.col("_r") + 1).cast("int").alias("rank"))
+    # One row per relationship class: ranking the aggregated classes in one window is cheap.
+    w = Window.orderBy(F.desc("n"), F.asc("relationship_detail"))
+    return counts.select("relationship_detail", "n", F.row_number().over(w).cast("int").alias("rank"))
 
 
 def cohort_funnel(clean_table: DataFrame) -> DataFrame:

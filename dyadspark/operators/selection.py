@@ -82,11 +82,14 @@ def locate_recordings(keys: DataFrame, filelist: DataFrame) -> DataFrame:
 
 
 def _group_ranks(groups: DataFrame, order_col: str, limit: int | None) -> DataFrame:
-    """``group_rank`` 0.. over distinct groups by ``order_col``, cut to ``limit`` (None: all)."""
+    """``group_rank`` 0.. over requested groups by ``order_col``, cut to ``limit`` (None: all).
+
+    Groups come from one key list (a single JSON cell), so ranking them in one window is bounded.
+    """
     if limit is not None and limit <= 0:
         return groups.where(F.lit(False)).withColumn("group_rank", F.lit(0))
-    ranked = sorted_ordinal(groups, [order_col], "group_rank")
-    ranked = ranked.withColumn("group_rank", F.col("group_rank").cast("int"))
+    w = Window.orderBy(order_col)
+    ranked = groups.withColumn("group_rank", (F.row_number().over(w) - 1).cast("int"))
     if limit is not None:
         ranked = ranked.where(F.col("group_rank") < limit)
     return ranked
