@@ -43,7 +43,9 @@ def resolve_groups(groups: list[str] | str | None, entries: list[dict]) -> list[
         groups = [groups]
     out: list[str] = []
     for g in groups:
-        names = TENSOR_GROUPS if g == "features" else [g]
+        names = [t for t in TENSOR_GROUPS if t in known] if g == "features" else [g]
+        if not names:
+            raise ValueError("the registry has no tensor groups")
         for name in names:
             if name not in known:
                 raise ValueError(f"unknown asset group: {g!r}")
@@ -262,7 +264,7 @@ def download_plan(session_keys: DataFrame, filelist: DataFrame, registry: DataFr
 def tensor_objects(requested: DataFrame, filelist: DataFrame, registry: DataFrame,
                    remote_objects: DataFrame, groups=None) -> tuple[DataFrame, DataFrame]:
     """Located ids, and the listed tensor objects of each (one row per object with its size)."""
-    wanted = resolve_groups(TENSOR_GROUPS if groups is None else groups, registry_entries(registry))
+    wanted = resolve_groups("features" if groups is None else groups, registry_entries(registry))
     entries = [e for e in registry_entries(registry)
                if e["asset_group"] in wanted and e["asset_group"] in TENSOR_GROUPS]
     located = locate_requested(requested, filelist, require_found=False)
