@@ -206,7 +206,9 @@ def archive_sizes(plan: DataFrame, remote_objects: DataFrame) -> DataFrame:
 def feature_availability(requested: DataFrame, filelist: DataFrame, registry: DataFrame,
                          remote_objects: DataFrame, group: str = "movement_v4") -> DataFrame:
     """For each requested id in the catalog, which features of ``group`` the store lists."""
-    entries = [e for e in registry_entries(registry) if e["asset_group"] == group]
+    # A registry row without a feature name cannot be a map key, so it is left out.
+    entries = [e for e in registry_entries(registry)
+               if e["asset_group"] == group and e["feature"] is not None]
     located = locate_requested(requested, filelist, require_found=False)
     assets = expand_assets(located, entries)
     keys = remote_objects.select("object_key").withColumn("_present", F.lit(True))

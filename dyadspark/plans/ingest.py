@@ -36,9 +36,9 @@ def default_output_root(spark: SparkSession, name: str) -> str:
 
 
 def _manifest_with_status(requested, filelist, registry, remote_objects, metadata_docs,
-                          include_video, groups):
+                          include_video, groups, require_found=False):
     entries = manifest.select_entries(manifest.registry_entries(registry), include_video, groups)
-    located = manifest.locate_requested(requested, filelist, require_found=False)
+    located = manifest.locate_requested(requested, filelist, require_found=require_found)
     assets = manifest.expand_assets(located, entries)
     return located, manifest.asset_status(assets, remote_objects, metadata_docs)
 
@@ -76,11 +76,13 @@ def fetch_assets(requested: DataFrame, filelist: DataFrame, registry: DataFrame,
                  out_root: str | None = None) -> DataFrame:
     """Status of every manifest asset: ``ok``, ``absent`` or ``failed``, with bytes and error.
 
+    As for the manifest, a requested id that is not in the catalog fails the job.
+
     A real run with ``source_root`` and ``out_root`` copies audio and video into the recording's
     folder; a copy that fails turns the asset's status into ``failed``. A dry run writes nothing.
     """
     _, status = _manifest_with_status(requested, filelist, registry, remote_objects, metadata_docs,
-                                      include_video, groups)
+                                      include_video, groups, require_found=True)
     if not dry_run and source_root and out_root:
         copies = _persist_status(copy_media(status, source_root, out_root)
                                  .select("file_id", "ordinal", "ok", "error"), out_root, "copies")
