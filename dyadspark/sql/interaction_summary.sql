@@ -7,6 +7,6 @@ SELECT 'V' || vendor || '_S' || session || '_I' || interaction AS interaction_ke
        list(participant ORDER BY row_ord) AS participants,
        CAST(count(*) AS INTEGER) AS num_participants,
        list(file_id ORDER BY row_ord) AS file_ids,
-       arg_min(label, row_ord) AS label, arg_min(split, row_ord) AS split,
-       arg_min(batch_idx, row_ord) AS batch_idx, arg_min(archive_idx, row_ord) AS archive_idx
+       arg_min_null(label, row_ord) AS label, arg_min_null(split, row_ord) AS split,
+       arg_min_null(batch_idx, row_ord) AS batch_idx, arg_min_null(archive_idx, row_ord) AS archive_idx
 FROM p GROUP BY vendor, session, interaction
