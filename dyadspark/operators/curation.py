@@ -224,3 +224,8 @@ def write_key_array(keys: DataFrame, column: str, path: str) -> None:
         F.when(F.col("_n") == 0, F.lit("[]")).otherwise(F.lit("]")).alias("value"))
     (lines.unionByName(tail).orderBy("_r").coalesce(1).select("value")
      .write.mode("overwrite").text(path))
+
+
+def write_cohort_report(report: DataFrame, path: str) -> None:
+    """Write the one-row report as a single JSON text file."""
+    report.select("report").coalesce(1).write.mode("overwrite").text(path)

@@ -465,3 +465,20 @@ def stream_local_pairs(spark, data_dir, out_root=None):
     from dyadspark.streaming import local_pairs
     table, checkpoint = _stream_roots(spark, "stream_pairs", out_root)
     return local_pairs.stream_local_pairs(spark, data_dir, table, checkpoint, "local_files.parquet")
+
+
+def cohort_subset(spark, data_dir, out_root, keys_from="complete", table_format="parquet"):
+    """The curation run end to end: the interaction table, the cohort report and the session keys.
+
+    Writes ``interactions`` (sorted), ``report`` (one JSON text) and ``session_keys`` (one JSON
+    array) under ``out_root`` and returns the funnel row.
+    """
+    table = build_interaction_table(spark, data_dir)
+    curation.export_interaction_table(table, f"{out_root.rstrip('/')}/interactions", table_format)
+    stored = spark.read.format(table_format).load(f"{out_root.rstrip('/')}/interactions") \
+        if table_format == "parquet" else table
+    clean = curation.sentinels_to_null(stored)
+    curation.write_cohort_report(curation.cohort_report(clean), f"{out_root.rstrip('/')}/report")
+    curation.write_key_array(curation.cohort_session_keys(clean, keys_from), "session_key",
+                             f"{out_root.rstrip('/')}/session_keys")
+    return curation.cohort_funnel(clean)

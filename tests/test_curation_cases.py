@@ -86,3 +86,16 @@ def test_report_and_key_array(spark, scratch):
     curation.write_key_array(curation.cohort_session_keys(clean).limit(0), "session_key", empty)
     text = "".join(open(os.path.join(empty, f)).read() for f in os.listdir(empty) if f.startswith("part-"))
     assert json.loads(text) == []
+
+
+def test_cohort_subset_writes_report_and_keys(spark, sf01, scratch):
+    from dyadspark.plans import jobs
+    funnel = jobs.cohort_subset(spark, sf01, scratch).first()
+    report_dir = os.path.join(scratch, "report")
+    text = "".join(open(os.path.join(report_dir, f)).read() for f in os.listdir(report_dir) if f.startswith("part-"))
+    report = json.loads(text)
+    assert report["naturalisticSamples_RelTotal"] == f"{100 * funnel.cohort_of_total:.2f}%"
+    keys_dir = os.path.join(scratch, "session_keys")
+    keys = json.loads("".join(open(os.path.join(keys_dir, f)).read()
+                              for f in sorted(os.listdir(keys_dir)) if f.startswith("part-")))
+    assert keys == sorted(keys) and all(k.startswith("V") for k in keys)
