@@ -6,8 +6,6 @@ import io
 import os
 import tarfile
 
-import pytest
-from pyspark.sql import functions as F
 
 from dyadspark.operators import audio
 from dyadspark.plans import archives
