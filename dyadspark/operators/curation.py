@@ -88,12 +88,12 @@ def export_interaction_table(table: DataFrame, path: str, fmt: str = "parquet")
     ordered = table.orderBy("vendor_id", "session_id", "interaction_id")
     if fmt == "csv":
         (ordered.withColumn("participant_ids", F.array_join("participant_ids", "|"))
-         .write.mode("overwrite").option("header", True).option("escape", '"')
+         .write.mode("errorifexists").option("header", True).option("escape", '"')
          .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).option("lineSep", "\n")
          .option("encoding", "UTF-8").csv(path))
     else:
-        ordered.write.mode("overwrite").parquet(path)
+        ordered.write.mode("errorifexists").parquet(path)
 
 
 def sentinels_to_null(table: DataFrame, sentinels: list[str] | None = None) -> DataFrame:
@@ -223,9 +223,9 @@ def write_key_array(keys: DataFrame, column: str, path: str) -> None:
         F.lit(1 << 62).cast("long").alias("_r"),
         F.when(F.col("_n") == 0, F.lit("[]")).otherwise(F.lit("]")).alias("value"))
     (lines.unionByName(tail).orderBy("_r").coalesce(1).select("value")
-     .write.mode("overwrite").text(path))
+     .write.mode("errorifexists").text(path))
 
 
 def write_cohort_report(report: DataFrame, path: str) -> None:
     """Write the one-row report as a single JSON text file."""
-    report.select("report").coalesce(1).write.mode("overwrite").text(path)
+    report.select("report").coalesce(1).write.mode("errorifexists").text(path)

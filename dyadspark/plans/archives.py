@@ -4,7 +4,8 @@ The plan (which shards) is a Catalyst plan over the catalog; shards already fini
 by earlier runs are removed with an anti-join against the completion log, so a restarted run skips
 them. Each remaining shard is one row of an Arrow-batched stage that copies the tar, extracts it
 into a temporary folder with the ``data`` filter (no absolute paths, no ``..``, no links out of the
-folder), renames the folder into place and only then reports success. The completion rows are
+folder), moves the files into place and only then reports success. The downloaded tar, which the
+run itself made, is removed after extraction. The completion rows are
 appended to the log once; a batch succeeds when all its shards do, and a failed batch does not stop
 the others.
 """
@@ -29,6 +30,20 @@ SHARD_STATUS = ("run_id string, label string, split string, batch_idx int, archi
                 "extracted boolean")
 
 
+def _move_into(src: str, dest: str) -> None:
+    """Move an extracted tree into ``dest``: a new folder is renamed whole; into an existing one (a
+    half-extracted earlier attempt) each file is moved over its old copy. Only ``src`` is removed."""
+    if not os.path.exists(dest):
+        os.replace(src, dest)
+        return
+    for folder, _, names in os.walk(src):
+        target = os.path.join(dest, os.path.relpath(folder, src))
+        os.makedirs(target, exist_ok=True)
+        for name in names:
+            os.replace(os.path.join(folder, name), os.path.join(target, name))
+    shutil.rmtree(src)
+
+
 def _fetch_and_extract(source_root: str, out_root: str, extract: bool, run_id: str):
     def run(batches):
         for pdf in batches:
@@ -50,9 +65,7 @@ def _fetch_and_extract(source_root: str, out_root: str, extract: bool, run_id: s
                             members = [m for m in tar.getmembers() if m.isfile()]
                             tar.extractall(tmp_dir, members=members, filter="data")
                             n = len(members)
-                        if os.path.isdir(folder):
-                            shutil.rmtree(folder)
-                        os.replace(tmp_dir, folder)
+                        _move_into(tmp_dir, folder)
                         os.remove(dest_tar)
                     rows.append((run_id, label, split, int(b), int(a), tar_path, True, n, None,
                                  datetime.datetime.now(datetime.timezone.utc), extract))

@@ -118,7 +118,7 @@ def preprocess_pairs(local_files: DataFrame, out_root: str, from_table: bool = T
     pairs = groups.where("is_pair")
     if pairs.isEmpty():
         raise ValueError("no conversation with exactly two WAV files")
-    groups.where("NOT is_pair").write.mode("overwrite").parquet(os.path.join(out_root, "skipped"))
+    groups.where("NOT is_pair").write.mode("errorifexists").parquet(os.path.join(out_root, "skipped"))
     cmap = audio.channel_map(pairs)
     merged = audio.merge_vad(cmap, audio.vad_segments(local_files))
     pair_rows = merged.select(*cmap.columns, F.to_json("vad").alias("vad_json"),
@@ -128,7 +128,7 @@ def preprocess_pairs(local_files: DataFrame, out_root: str, from_table: bool = T
     status = sides.groupBy("interaction_key").applyInPandas(
         _pair_job(out_root), ", ".join([f"{c} string" for c in STATUS_COLUMNS[:-1]] + ["n_samples long"]))
     status_path = os.path.join(out_root, "status")
-    status.write.mode("overwrite").parquet(status_path)
+    status.write.mode("errorifexists").parquet(status_path)
     written = status.sparkSession.read.parquet(status_path)
     audio.write_channel_map(written.where(F.col("status") == "ok"), os.path.join(out_root, "channel_map"))
     return written

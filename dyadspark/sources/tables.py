@@ -83,9 +83,9 @@ def scan_catalog(filelist: DataFrame) -> DataFrame:
 def write_catalog(scanned: DataFrame, out_dir: str) -> None:
     """Store a scanned catalog as Parquet partitioned by label and split, and its invalid lines apart."""
     out = out_dir.rstrip("/")
-    (scanned.where("valid").drop("valid").write.mode("overwrite")
+    (scanned.where("valid").drop("valid").write.mode("errorifexists")
      .partitionBy("label", "split").parquet(f"{out}/catalog"))
-    scanned.where("NOT valid").write.mode("overwrite").parquet(f"{out}/catalog_quarantine")
+    scanned.where("NOT valid").write.mode("errorifexists").parquet(f"{out}/catalog_quarantine")
 
 
 def catalog_locations(filelist: DataFrame) -> DataFrame:
