@@ -26,12 +26,37 @@ _FIELDS = {"session": 2, "interaction": 3}
 _PATTERNS = {"session": ids.SESSION_KEY, "interaction": ids.INTERACTION_KEY}
 
 
-def _lines_for_keys(keys: DataFrame, catalog: DataFrame, kind: str) -> DataFrame:
-    """Join distinct keys to the catalog lines whose id starts with ``key + '_'``."""
-    n = _FIELDS[kind]
-    lines = catalog.withColumn("_prefix", F.substring_index("file_id", "_", n))
-    return keys.join(lines, keys["key"] == lines["_prefix"]).where(
-        F.col("file_id").startswith(F.concat(F.col("key"), F.lit("_")))).drop("_prefix")
+# Largest number of distinct key lengths a prefix lookup joins over one by one.
+MAX_KEY_LENGTHS = 64
+
+
+def _lines_for_keys(keys: DataFrame, catalog: DataFrame, kind: str, match: str = "exact") -> DataFrame:
+    """Join distinct keys to the catalog lines they select.
+
+    ``exact`` (default): the id starts with ``key + '_'``, an equi-join on the id's first two or three
+    ``_``-separated fields. ``prefix``: the id merely starts with the key (``V00_S08`` selects
+    ``V00_S0809_...``), as one equi-join per distinct key length on the id's leading characters.
+    """
+    if match == "exact":
+        n = _FIELDS[kind]
+        lines = catalog.withColumn("_prefix", F.substring_index("file_id", "_", n))
+        return keys.join(lines, keys["key"] == lines["_prefix"]).where(
+            F.col("file_id").startswith(F.concat(F.col("key"), F.lit("_")))).drop("_prefix")
+    if match != "prefix":
+        raise ValueError("match must be 'exact' or 'prefix'")
+    lengths = [r[0] for r in keys.select(F.length("key")).distinct().limit(MAX_KEY_LENGTHS + 1).collect()]
+    if len(lengths) > MAX_KEY_LENGTHS:
+        raise ValueError(f"more than {MAX_KEY_LENGTHS} distinct key lengths")
+    out = None
+    for n in sorted(x for x in lengths if x is not None):
+        part = keys.where(F.length("key") == n).join(
+            catalog.withColumn("_prefix", F.substring("file_id", 1, n)),
+            F.col("key") == F.col("_prefix")).drop("_prefix")
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        empty = [F.lit(None).cast(t).alias(c) for c, t in catalog.dtypes]
+        out = keys.select("*", *empty).where(F.lit(False))
+    return out
 
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str,
@@ -56,16 +81,17 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], nam
 
 
 def resolve_keys(keys: DataFrame, filelist: DataFrame, kind: str = "session", label=None,
-                 split=None) -> DataFrame:
+                 split=None, match: str = "exact") -> DataFrame:
     """Recordings of each requested key position, in key order then catalog order.
 
     A malformed key fails the job; an unknown key gives nothing; a repeated key repeats its
-    recordings. Columns: ``key_pos, <kind>_key, member_rank, file_id, row_ord``.
+    recordings. Columns: ``key_pos, <kind>_key, member_rank, file_id, row_ord``. ``match='prefix'``
+    selects every id that starts with the key, as the original toolkit did.
     """
     checked = require_keys(keys, _PATTERNS[kind], kind)
     distinct = checked.select("key").distinct()
     cat = filter_catalog(filelist, label, split, ["file_id", "row_ord"])
-    lines = _lines_for_keys(distinct, cat, kind)
+    lines = _lines_for_keys(distinct, cat, kind, match)
     ranked = rank_within(lines, ["key"], ["row_ord"], "member_rank")
     out = checked.join(ranked, "key")
     return out.select(F.col("pos").cast("int").alias("key_pos"), F.col("key").alias(f"{kind}_key"),

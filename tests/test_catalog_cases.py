@@ -130,3 +130,11 @@ def test_flatten_keeps_duplicates(spark, four):
     work = selection.flatten_selection(groups).orderBy("work_pos").collect()
     assert [r.work_pos for r in work] == [0, 1, 2, 3]
     assert [r.file_id[-4:] for r in work] == ["0947", "0948", "0947", "0948"]
+
+
+def test_prefix_match_reproduces_loose_lookup(spark, four):
+    exact = selection.resolve_keys(_keys(spark, ["V00_S08"]), four, "session")
+    loose = selection.resolve_keys(_keys(spark, ["V00_S08", "V01_S0223"]), four, "session", match="prefix")
+    assert exact.count() == 0
+    got = sorted((r.key_pos, r.file_id[-4:]) for r in loose.collect())
+    assert got == [(0, "0947"), (0, "0948"), (1, "1505")]
