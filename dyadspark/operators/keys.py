@@ -25,3 +25,15 @@ def parse_partial_keys(keys: DataFrame) -> DataFrame:
         part(2, ("session", "interaction")).alias("session"),
         part(3, ("interaction",)).alias("interaction"),
     )
+
+
+def check_file_ids(df: DataFrame, column: str = "file_id", grammar: str = "digits") -> DataFrame:
+    """Fail on the first id that does not follow ``grammar``; otherwise return ``df`` unchanged.
+
+    This is the strict counterpart of ``ids.id_parts``, which gives nulls for such ids. The check is
+    one bounded action (at most one offending id reaches the driver).
+    """
+    bad = df.where(~ids.id_matches(column, grammar)).select(column).limit(1).collect()
+    if bad:
+        raise ValueError(f"not a recording id under the {grammar} grammar: {bad[0][0]!r}")
+    return df

@@ -68,3 +68,12 @@ def test_padding_never_truncates(spark):
     assert [(r.v, r.s) for r in out] == [("07", "0012"), ("123", "12345")]
     n = spark.createDataFrame([(5,), (12345,)], "n int").select(ids.zero_pad(F.col("n"), 4).alias("p"))
     assert [r.p for r in n.collect()] == ["0005", "12345"]
+
+
+def test_strict_id_check(spark):
+    import pytest
+    good = _catalog(spark, ["V00_S0809_I00000582_P0947"])
+    assert keys.check_file_ids(good) is good
+    with pytest.raises(ValueError):
+        keys.check_file_ids(_catalog(spark, ["V00_S0809_I00000582_P0947", "V00_S0809"]))
+    keys.check_file_ids(_catalog(spark, ["V00_S0809_I00000582_PAB"]), grammar="word")
