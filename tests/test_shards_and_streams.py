@@ -108,3 +108,21 @@ def test_pair_stream_equals_batch(spark, scratch):
     grown = {r.interaction_key: r for r in local_pairs.stream_local_pairs(spark, folder, table, ckpt).collect()}
     assert grown["V00_S1_I1"].n_files == 3 and not grown["V00_S1_I1"].is_pair
     assert grown["V00_S1_I2"].n_files == 1
+
+
+def test_compacted_table_reads_the_same(spark, scratch):
+    from dyadspark.streaming import upsert
+    folder = os.path.join(scratch, "in")
+    for r in [("V00_S0001_I00000001_P0001", "improvised", "dev", 0, 1, 1),
+              ("V00_S0001_I00000002_P0001", "improvised", "dev", 0, 1, 2)]:
+        spark.createDataFrame([r], CATALOG).write.mode("append").parquet(folder)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    before = sorted(map(tuple, catalog_stream.stream_catalog_interactions(spark, folder, table, ckpt).collect()))
+    upsert.compact(spark, table, catalog_stream.OUTPUT_SCHEMA, ["interaction_key"])
+    after = sorted(map(tuple, upsert.read_table(spark, table, catalog_stream.OUTPUT_SCHEMA,
+                                                ["interaction_key"]).collect()))
+    assert before == after
+    spark.createDataFrame([("V00_S0001_I00000001_P0002", "improvised", "dev", 0, 1, 0)], CATALOG) \
+        .write.mode("append").parquet(folder)
+    got = {r.interaction_key: r for r in catalog_stream.stream_catalog_interactions(spark, folder, table, ckpt).collect()}
+    assert got["V00_S0001_I00000001"].n_rows == 2 and got["V00_S0001_I00000001"].first_row_ord == 0
