@@ -86,7 +86,7 @@ def resolve_keys(keys: DataFrame, filelist: DataFrame, kind: str = "session", la
 
     A malformed key fails the job; an unknown key gives nothing; a repeated key repeats its
     recordings. Columns: ``key_pos, <kind>_key, member_rank, file_id, row_ord``. ``match='prefix'``
-    selects every id that starts with the key, as the original toolkit did.
+    selects every id that merely starts with the key (``V00_S08`` selects ``V00_S0809_...``).
     """
     checked = require_keys(keys, _PATTERNS[kind], kind)
     distinct = checked.select("key").distinct()

@@ -1,4 +1,4 @@
-"""Catalog and selection operators on the small hand catalogs the toolkit's own tests use."""
+"""Catalog and selection operators on small hand-made catalogs with known answers."""
 
 from __future__ import annotations
 
