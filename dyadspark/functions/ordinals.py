@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 def _number_partitions(df: DataFrame, name: str) -> DataFrame:
@@ -27,7 +28,17 @@ def _number_partitions(df: DataFrame, name: str) -> DataFrame:
 
 
 def scan_ordinal(df: DataFrame, name: str = "row_no") -> DataFrame:
-    """Number the rows of a scan in file order. Apply it directly to a single-file scan."""
+    """Number the rows of a scan in file order. Apply it directly to a file scan.
+
+    A scan of one Parquet file takes the reader's own row index (no extra pass); anything else is
+    numbered with per-partition offsets.
+    """
+    try:
+        single = len(df.inputFiles()) == 1 and df.inputFiles()[0].endswith(".parquet")
+        if single:
+            return df.select("*", F.col("_metadata.row_index").cast("long").alias(name))
+    except AnalysisException:
+        pass
     return _number_partitions(df, name)
 
 

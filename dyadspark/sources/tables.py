@@ -107,12 +107,14 @@ def scan_dimensions(relationships: DataFrame, prompts: DataFrame, participants:
     out = None
     for source, frame in frames.items():
         k1, k2 = DIMENSION_KEYS[source]
-        text = frame.select(*[F.col(c).cast("string").alias(c) for c in frame.columns])
+        columns = list(frame.columns)
+        numbered = scan_ordinal(frame, "row_no")
+        text = numbered.select("row_no", *[F.col(c).cast("string").alias(c) for c in columns])
         spelled = ids.NULL_SPELLINGS if null_values is None else null_values
         n_null = sum(
-            (F.col(c).isNull() | F.col(c).isin(spelled)).cast("int") for c in text.columns
+            (F.col(c).isNull() | F.col(c).isin(spelled)).cast("int") for c in columns
         )
-        part = scan_ordinal(text, "row_no").select(
+        part = text.select(
             F.lit(source).alias("source"),
             F.col("row_no").cast("long").alias("row_no"),
             F.col(k1).alias("key_1"),
