@@ -78,21 +78,36 @@ def _fetch_and_extract(source_root: str, out_root: str, extract: bool, run_id: s
     return run
 
 
+DONE_COLUMNS = ["label", "split", "batch_idx", "archive_idx", "extracted"]
+
+
+def _with_own_log(done_shards: DataFrame, log_path: str) -> DataFrame:
+    """Completion records of earlier runs plus those this job wrote to ``log_path`` before."""
+    base = done_shards.select(*DONE_COLUMNS)
+    local = files.local_path(log_path)
+    runs = [n for n in os.listdir(local) if n.startswith("run_id=")] if os.path.isdir(local) else []
+    if not runs:
+        return base
+    own = done_shards.sparkSession.read.parquet(*[os.path.join(log_path, n) for n in runs])
+    return base.unionByName(own.where("ok").select(*DONE_COLUMNS))
+
+
 def ingest_archives(filelist: DataFrame, done_shards: DataFrame, source_root: str, out_root: str,
                     label=None, split=None, batches=None, archive_list=None, extract: bool = True,
                     log_path: str | None = None) -> DataFrame:
     """Fetch and extract the pending shards of a plan; returns one row per batch with ``ok``.
 
-    ``log_path`` (default ``out_root/_done_shards``) receives this run's completion rows in the same
-    shape as ``done_shards``; pass the union of both as ``done_shards`` next time to resume.
+    ``log_path`` (default ``out_root/_done_shards``) receives this run's completion rows; a later run
+    with the same ``log_path`` reads them back, so a restarted download skips what already finished.
     """
     plan = manifest.archive_plan(filelist, label, split, batches, archive_list)
+    log_path = log_path or os.path.join(out_root, "_done_shards")
+    done_shards = _with_own_log(done_shards, log_path)
     pending = manifest.pending_archives(plan, done_shards)
     run_id = f"run-{uuid.uuid4().hex[:12]}"
     n = max(1, filelist.sparkSession.sparkContext.defaultParallelism)
     status = pending.repartition(n).mapInPandas(
         _fetch_and_extract(source_root, out_root, extract, run_id), SHARD_STATUS)
-    log_path = log_path or os.path.join(out_root, "_done_shards")
     status.drop("run_id").write.mode("append").parquet(os.path.join(log_path, f"run_id={run_id}"))
     this_run = filelist.sparkSession.read.parquet(os.path.join(log_path, f"run_id={run_id}")).withColumn(
         "run_id", F.lit(run_id))

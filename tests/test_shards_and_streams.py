@@ -61,9 +61,7 @@ def test_ingest_archives_resumes(spark, scratch):
     assert not os.path.exists(os.path.join(out, "improvised/dev/0000/0001.tar"))
     assert not os.path.exists(os.path.join(out, "improvised/dev/0001/escape.txt"))
     assert not os.path.exists(os.path.join(out, "improvised/dev/0001/0001"))
-    log = spark.read.parquet(os.path.join(out, "_done_shards")).select(
-        "run_id", "label", "split", "batch_idx", "archive_idx", "extracted").where("ok")
-    second = {r.batch_idx: r for r in archives.ingest_archives(cat, log, src, out).collect()}
+    second = {r.batch_idx: r for r in archives.ingest_archives(cat, none_done, src, out).collect()}
     assert second[0].ok and second[0].n_fetched == 0 and second[0].n_skipped == 2
 
 
