@@ -69,8 +69,9 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], nam
     """
     if limit is not None and limit <= TOP_N_LIMIT:
         w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        ranked = df.withColumn(name, F.row_number().over(w) - 1)
-        return ranked.where(F.col(name) < limit).withColumn(name, F.col(name).cast("int"))
+        # Filtering on the row number itself lets Spark insert a per-partition group limit.
+        ranked = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit)
+        return ranked.withColumn(name, (F.col("_rn") - 1).cast("int")).drop("_rn")
     ordered = sorted_ordinal(df, group_cols + order_cols, "_ord")
     starts = ordered.groupBy(*group_cols).agg(F.min("_ord").alias("_start"))
     ranked = ordered.join(starts, group_cols).withColumn(
