@@ -51,39 +51,53 @@ def _dimension_columns(frame: DataFrame, keys: list[str], wanted: list[str]) ->
     return frame.select(*cols)
 
 
-def build_interaction_table(filelist: DataFrame, relationships: DataFrame, prompts: DataFrame,
-                            participants: DataFrame, null_values: list[str] | None = None) -> DataFrame:
-    """The wide interaction table (unsorted; sort when exporting).
-
-    Every input is read as text with null spellings turned into nulls. Joins match keys exactly as
-    text, a null key matches nothing, and repeated dimension keys multiply rows.
-    """
-    cat = dimension_as_text(filelist.select("file_id", "label"), null_values)
-    groups = interaction_groups(cat)
-
+def join_relationships(groups: DataFrame, relationships: DataFrame, null_values=None) -> DataFrame:
+    """Left-join the relationship table on vendor (leading ``V`` removed) and session."""
     rel = dimension_as_text(relationships, null_values)
     rel = _dimension_columns(rel.withColumn("vendor_id", ids.strip_vendor_v("vendor_id")),
                              ["vendor_id", "session_id"], RELATIONSHIP_COLUMNS)
+    return groups.join(rel, ["vendor_id", "session_id"], "left")
 
+
+def join_prompts(groups: DataFrame, prompts: DataFrame, null_values=None) -> DataFrame:
+    """Left-join the prompt table on ``prompt_hash = interaction_id``."""
     pr = dimension_as_text(prompts, null_values)
     pr = _dimension_columns(pr, ["prompt_hash"], PROMPT_COLUMNS).withColumnRenamed(
         "prompt_hash", "interaction_id")
+    return groups.join(pr, ["interaction_id"], "left")
+
 
+def join_participants(groups: DataFrame, participants: DataFrame, null_values=None) -> DataFrame:
+    """Left-join the participant table once per seat (vendor without ``V`` and participant id),
+    prefixing its trait columns ``participant_1_`` and ``participant_2_``."""
     pp = dimension_as_text(participants, null_values)
     pp = _dimension_columns(pp.withColumn("vendor_id", ids.strip_vendor_v("vendor_id")),
                             ["vendor_id", "participant_id"], TRAITS)
-
-    out = groups.join(rel, ["vendor_id", "session_id"], "left")
-    out = out.join(pr, ["interaction_id"], "left")
+    out = groups
     for seat in (1, 2):
         seat_pp = pp.select(
             F.col("vendor_id"), F.col("participant_id").alias(f"participant_{seat}_id"),
             *[F.col(t).alias(f"participant_{seat}_{t}") for t in TRAITS])
         out = out.join(seat_pp, ["vendor_id", f"participant_{seat}_id"], "left")
+    return out
+
+
+def build_interaction_table(filelist: DataFrame, relationships: DataFrame, prompts: DataFrame,
+                            participants: DataFrame, null_values: list[str] | None = None) -> DataFrame:
+    """The wide interaction table (unsorted; sort when exporting).
+
+    Every input is read as text with null spellings turned into nulls. Joins match keys exactly as
+    text, a null key matches nothing, and repeated dimension keys multiply rows.
+    """
+    cat = dimension_as_text(filelist.select("file_id", "label"), null_values)
+    out = interaction_groups(cat)
+    out = join_relationships(out, relationships, null_values)
+    out = join_prompts(out, prompts, null_values)
+    out = join_participants(out, participants, null_values)
     return out.select(*INTERACTION_TABLE_COLUMNS)
 
 
-def export_interaction_table(table: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_interaction_table(table: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the table sorted by vendor, session and conversation; CSV joins participant ids by '|'."""
     ordered = table.orderBy("vendor_id", "session_id", "interaction_id")
     if fmt == "csv":
@@ -229,3 +243,4 @@ def write_key_array(keys: DataFrame, column: str, path: str) -> None:
 def write_cohort_report(report: DataFrame, path: str) -> None:
     """Write the one-row report as a single JSON text file."""
     report.select("report").coalesce(1).write.mode("errorifexists").text(path)
+

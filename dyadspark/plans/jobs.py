@@ -170,7 +170,7 @@ def build_interaction_table(spark, data_dir, out_path=None, fmt="parquet"):
         _t(spark, data_dir, "filelist"), _t(spark, data_dir, "relationships"),
         _t(spark, data_dir, "prompts"), _t(spark, data_dir, "participants"))
     if out_path:
-        curation.export_interaction_table(table, out_path, fmt)
+        curation.write_interaction_table(table, out_path, fmt)
     return table
 
 
@@ -474,7 +474,7 @@ def cohort_subset(spark, data_dir, out_root, keys_from="complete", table_format=
     array) under ``out_root`` and returns the funnel row.
     """
     table = build_interaction_table(spark, data_dir)
-    curation.export_interaction_table(table, f"{out_root.rstrip('/')}/interactions", table_format)
+    curation.write_interaction_table(table, f"{out_root.rstrip('/')}/interactions", table_format)
     stored = spark.read.format(table_format).load(f"{out_root.rstrip('/')}/interactions") \
         if table_format == "parquet" else table
     clean = curation.sentinels_to_null(stored)

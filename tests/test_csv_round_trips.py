@@ -62,7 +62,7 @@ def test_interaction_table_csv_export(spark, sf01, scratch):
     table = curation.build_interaction_table(read("filelist"), read("relationships"), read("prompts"),
                                              read("participants"))
     out = os.path.join(scratch, "table")
-    curation.export_interaction_table(table, out, fmt="csv")
+    curation.write_interaction_table(table, out, fmt="csv")
     back = tables.read_csv_table(spark, out)
     assert back.count() == table.count()
     expected = table.withColumn("participant_ids", F.array_join("participant_ids", "|"))
