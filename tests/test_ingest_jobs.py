@@ -139,3 +139,41 @@ def test_archive_plan_pending_and_sizes(spark, store):
     sizes = {(r.batch_idx, r.archive_idx): r for r in manifest.archive_sizes(plan, remote).collect()}
     assert sizes[(3, 7)].size_gib == 1.0 and sizes[(3, 12)].present is False
     assert sizes[(None, None)].size_bytes == 1 << 30
+
+
+def test_real_fetch_copies_media_and_reports_failures(spark, store, scratch):
+    cat, reg, remote, docs = store
+    src = os.path.join(scratch, "mirror")
+    os.makedirs(os.path.join(src, "improvised/dev/audio"))
+    with open(os.path.join(src, f"improvised/dev/audio/{A}.wav"), "wb") as fh:
+        fh.write(b"RIFF-made-up-audio")
+    out = os.path.join(scratch, "out")
+    status = {(r.file_id, r.ordinal): r for r in ingest.fetch_assets(
+        _ids(spark, A, B), cat, reg, remote, docs, dry_run=False, source_root=src, out_root=out).collect()}
+    assert status[(A, 0)].status == "ok"
+    with open(os.path.join(out, "improvised/dev/0003/0012", f"{A}.wav"), "rb") as fh:
+        assert fh.read() == b"RIFF-made-up-audio"
+    assert status[(B, 0)].status == "failed" and "No such file" in status[(B, 0)].error
+    assert status[(A, 1)].status == "absent"
+
+
+def test_real_ingest_writes_bundles_and_features(spark, store, scratch):
+    cat, reg, remote, docs = store
+    src = os.path.join(scratch, "mirror")
+    for key in (f"improvised/dev/smplh/body_pose/{A}.npy", f"improvised/dev/movement_v4/expression/{A}.npy"):
+        os.makedirs(os.path.dirname(os.path.join(src, key)), exist_ok=True)
+        np.save(os.path.join(src, key), np.ones((2, 2)))
+    os.makedirs(os.path.join(src, "improvised/dev/audio"), exist_ok=True)
+    for fid in (A, B):
+        with open(os.path.join(src, f"improvised/dev/audio/{fid}.wav"), "wb") as fh:
+            fh.write(b"made-up")
+    out = os.path.join(scratch, "out")
+    sel = spark.createDataFrame([(A, 0, 0), (B, 0, 1)], "file_id string, group_rank int, member_rank int")
+    rows = {r.file_id: r for r in ingest.ingest_recordings(sel, cat, reg, remote, docs, out_root=out,
+                                                            source_root=src).collect()}
+    folder = os.path.join(out, rows[A].local_dir)
+    assert sorted(os.listdir(folder)) == [f"{A}.json", f"{A}.npz", f"{A}.wav"]
+    b_folder = os.path.join(out, rows[B].local_dir)
+    assert sorted(os.listdir(b_folder)) == [f"{B}.json", f"{B}.wav"]
+    with open(os.path.join(b_folder, f"{B}.json")) as fh:
+        assert json.load(fh) == {"id": B}
