@@ -43,7 +43,8 @@ def _sides(cmap: DataFrame, contents: DataFrame | None, extra: list[str]) -> Dat
 def _read(path: str, content) -> bytes:
     if content is not None:
         return bytes(content)
-    with open(files.local_path(path), "rb") as fh:
+    local = path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
+    with open(files.local_path(local), "rb") as fh:
         return fh.read()
 
 
@@ -109,7 +110,8 @@ def preprocess_pairs(local_files: DataFrame, out_root: str, from_table: bool = T
     """Stereo WAVs, merged VAD files and the channel map for every exactly-two-file conversation.
 
     ``local_files`` lists the folder (``path``, ``size_bytes`` and, with ``from_table``, ``content``).
-    Without ``from_table`` each task opens its two WAVs and the JSON documents come from the listing.
+    Without ``from_table`` the listing needs paths only: each pair task opens its two WAVs, and the
+    JSON documents are read by path, so no audio bytes cross a shuffle.
     Returns the status table (``ok`` or ``failed`` per pair); skipped groups are written to
     ``out_root/skipped``. Finding no pair at all is an error.
     """
@@ -120,7 +122,12 @@ def preprocess_pairs(local_files: DataFrame, out_root: str, from_table: bool = T
         raise ValueError("no conversation with exactly two WAV files")
     groups.where("NOT is_pair").write.mode("errorifexists").parquet(os.path.join(out_root, "skipped"))
     cmap = audio.channel_map(pairs)
-    merged = audio.merge_vad(cmap, audio.vad_segments(local_files))
+    if from_table:
+        docs = local_files
+    else:
+        from dyadspark.sources.local import read_contents
+        docs = read_contents(local_files.where(F.col("path").endswith(".json")))
+    merged = audio.merge_vad(cmap, audio.vad_segments(docs))
     pair_rows = merged.select(*cmap.columns, F.to_json("vad").alias("vad_json"),
                               F.col("valid").alias("vad_valid"))
     extra = [c for c in pair_rows.columns if c not in ("interaction_key", "channel_0_path", "channel_1_path")]

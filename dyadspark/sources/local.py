@@ -150,3 +150,20 @@ def downcast_floats(local_files: DataFrame) -> DataFrame:
     """Each tensor of the local NPZ bundles with float64 narrowed to float32 and its new element sum."""
     return _npz_files(local_files).mapInPandas(_downcast_rows, DOWNCAST_SCHEMA)
 
+
+
+def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        contents = []
+        for path in pdf["path"]:
+            try:
+                with open(path[len("file:"):] if path.startswith("file:") else path, "rb") as fh:
+                    contents.append(fh.read())
+            except OSError:  # an unreadable file reads as missing content
+                contents.append(None)
+        yield pd.DataFrame({"path": list(pdf["path"]), "content": contents})
+
+
+def read_contents(listing: DataFrame) -> DataFrame:
+    """``path, content`` for each listed path, read inside the tasks (for small files such as JSON)."""
+    return listing.select("path").mapInPandas(_read_batches, "path string, content binary")

@@ -139,3 +139,20 @@ def test_no_pair_is_an_error(spark):
     rows = [(f"{ROOT}/0001/V00_S0001_I00000001_P0001.wav", 10, wav_bytes(tone(10, 0, 16000), 16000))]
     with pytest.raises(ValueError):
         preprocess.preprocess_pairs(spark.createDataFrame(rows, LISTING), "/tmp/unused-preprocess-out")
+
+
+def test_preprocess_from_files_on_disk(spark, listing, scratch):
+    from dyadspark.sources.local import list_folder
+    root = os.path.join(scratch, "local")
+    for r in listing.collect():
+        target = root + r.path
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(bytes(r.content))
+    files = list_folder(spark, root)
+    out = os.path.join(scratch, "out")
+    status = {r.interaction_key: r.status for r in preprocess.preprocess_pairs(files, out, from_table=False).collect()}
+    assert status == {"V00_S0001_I00000001": "ok", "V00_S0001_I00000002": "failed",
+                      "V00_S0001_I00000003": "failed"}
+    with open(os.path.join(out, "vad", "V00_S0001_I00000001.json")) as fh:
+        assert json.load(fh) == [[[0.5, 1.0], [0.2, 0.9]], []]
