@@ -207,13 +207,19 @@ def cohort_report(clean_table: DataFrame) -> DataFrame:
     funnel = cohort_funnel(clean_table)
     entries = relationship_counts(clean_table).agg(
         F.sort_array(F.collect_list(F.struct("rank", "relationship_detail", "n"))).alias("l"))
+    # Two one-row results combined by a union and one aggregation, with no join.
+    ratio_cols = ["cohort_of_total", "complete_of_cohort", "complete_of_total"]
+    both = funnel.select(*ratio_cols, F.lit(None).cast(entries.schema["l"].dataType).alias("l")).unionByName(
+        entries.select(*[F.lit(None).cast("double").alias(c) for c in ratio_cols], "l"))
+    one = both.agg(*[F.first(c, ignorenulls=True).alias(c) for c in ratio_cols + ["l"]])
 
     def pct(c):
         return F.concat(F.expr(f"format_number({c} * 100, '0.00')"), F.lit("%"))
 
     counts_map = F.map_from_entries(
-        F.transform("l", lambda e: F.struct(e["relationship_detail"], e["n"])))
-    report = funnel.crossJoin(entries).select(F.struct(
+        F.transform(F.coalesce("l", F.array().cast(entries.schema["l"].dataType)),
+                    lambda e: F.struct(e["relationship_detail"], e["n"])))
+    report = one.select(F.struct(
         pct("cohort_of_total").alias("naturalisticSamples_RelTotal"),
         counts_map.alias("relationship_detail_counts"),
         pct("complete_of_cohort").alias("personalitySamples_RelNaturalistic"),
