@@ -48,3 +48,32 @@ def value_sum(arr: np.ndarray) -> float:
     if arr.dtype == np.bool_:
         return float(np.count_nonzero(arr))
     return float(np.sum(arr, dtype=np.float64))
+
+
+def narrowed_type(data_type):
+    """The Spark type with every array of doubles, at any depth, turned into an array of floats.
+
+    Double scalars are kept: only arrays (tensors) are narrowed.
+    """
+    from pyspark.sql import types as T
+    if isinstance(data_type, T.ArrayType):
+        if isinstance(data_type.elementType, T.DoubleType):
+            return T.ArrayType(T.FloatType(), data_type.containsNull)
+        return T.ArrayType(narrowed_type(data_type.elementType), data_type.containsNull)
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(f.name, narrowed_type(f.dataType), f.nullable, f.metadata)
+                             for f in data_type.fields])
+    if isinstance(data_type, T.MapType):
+        return T.MapType(data_type.keyType, narrowed_type(data_type.valueType), data_type.valueContainsNull)
+    return data_type
+
+
+def downcast_columns(df):
+    """Cast every column holding arrays of doubles (also inside structs, arrays and maps) to floats."""
+    from pyspark.sql import functions as F
+    cols = []
+    for field in df.schema.fields:
+        target = narrowed_type(field.dataType)
+        cols.append(F.col(field.name).cast(target).alias(field.name) if target != field.dataType
+                    else F.col(field.name))
+    return df.select(*cols)

@@ -78,17 +78,21 @@ def fetch_assets(requested: DataFrame, filelist: DataFrame, registry: DataFrame,
     As for the manifest, a requested id that is not in the catalog fails the job.
 
     A real run with ``source_root`` and ``out_root`` copies audio and video into the recording's
-    folder; a copy that fails turns the asset's status into ``failed``. A dry run writes nothing.
+    folder; a copy answered with HTTP 403 turns the asset ``absent``, any other failed copy turns it
+    ``failed``. A dry run writes nothing.
     """
     _, status = _manifest_with_status(requested, filelist, registry, remote_objects, metadata_docs,
                                       include_video, groups, require_found=True)
     if not dry_run and source_root and out_root:
         copies = _persist_status(copy_media(status, source_root, out_root)
-                                 .select("file_id", "ordinal", "ok", "error"), out_root, "copies")
+                                 .select("file_id", "ordinal", "ok", "absent", "error"), out_root, "copies")
         status = status.join(copies.withColumnRenamed("error", "copy_error"), ["file_id", "ordinal"],
                              "left")
         failed = F.col("ok") == F.lit(False)
-        status = (status.withColumn("status", F.when(failed, F.lit("failed")).otherwise(F.col("status")))
+        new_status = (F.when(failed & F.col("absent"), F.lit("absent"))
+                      .when(failed, F.lit("failed")).otherwise(F.col("status")))
+        status = (status.withColumn("status", new_status)
+                  .withColumn("bytes", F.when(F.col("status") != "absent", F.col("bytes")))
                   .withColumn("error", F.when(failed, F.col("copy_error")).otherwise(F.col("error"))))
     return status.select("file_id", "ordinal", "object_key", "status", "bytes", "error")
 

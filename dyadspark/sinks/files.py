@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 WRITE_STATUS_SCHEMA = "path string, ok boolean, bytes long, error string"
-COPY_STATUS_SCHEMA = "source string, path string, ok boolean, bytes long, error string"
+COPY_STATUS_SCHEMA = "source string, path string, ok boolean, absent boolean, bytes long, error string"
 
 
 def local_path(uri: str) -> str:
@@ -71,7 +72,7 @@ def write_files(df: DataFrame) -> DataFrame:
 
 def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = {"source": [], "path": [], "ok": [], "bytes": [], "error": []}
+        out = {"source": [], "path": [], "ok": [], "absent": [], "bytes": [], "error": []}
         for source, path in zip(pdf["source"], pdf["path"]):
             out["source"].append(source)
             out["path"].append(path)
@@ -87,10 +88,17 @@ def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     shutil.copyfileobj(src, dst, 1 << 20)
                 os.replace(tmp, target)
                 out["ok"].append(True)
+                out["absent"].append(False)
                 out["bytes"].append(os.path.getsize(target))
                 out["error"].append(None)
+            except urllib.error.HTTPError as exc:  # 403 marks an optional object that is not there
+                out["ok"].append(False)
+                out["absent"].append(exc.code == 403)
+                out["bytes"].append(None)
+                out["error"].append(f"HTTP {exc.code}: {exc.reason}")
             except Exception as exc:  # a failed copy becomes a status row
                 out["ok"].append(False)
+                out["absent"].append(False)
                 out["bytes"].append(None)
                 out["error"].append(f"{type(exc).__name__}: {exc}")
             finally:
@@ -100,5 +108,9 @@ def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def copy_objects(df: DataFrame) -> DataFrame:
-    """Stream each ``source`` URI into ``path`` (temporary name, then rename); one status row each."""
+    """Stream each ``source`` URI into ``path`` (temporary name, then rename); one status row each.
+
+    An HTTP 403 answer sets ``absent`` (the store's way of saying an optional object is missing);
+    every other error is a failed copy with its message.
+    """
     return df.select("source", "path").mapInPandas(_copy_batches, COPY_STATUS_SCHEMA)

@@ -167,3 +167,32 @@ def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_contents(listing: DataFrame) -> DataFrame:
     """``path, content`` for each listed path, read inside the tasks (for small files such as JSON)."""
     return listing.select("path").mapInPandas(_read_batches, "path string, content binary")
+
+
+FRAMES_SCHEMA = "file_id string, tensor string, frame int, values array<double>"
+
+
+def _frame_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = {"file_id": [], "tensor": [], "frame": [], "values": []}
+        for fid, content in zip(pdf["file_id"], pdf["content"]):
+            try:
+                members = tensors.read_npz(bytes(content))
+            except Exception:  # damaged archives have no frames
+                continue
+            for name, arr in members:
+                if arr.ndim == 0:
+                    continue
+                flat = arr.reshape(arr.shape[0], -1).astype("float64")
+                for i, row in enumerate(flat):
+                    out["file_id"].append(fid)
+                    out["tensor"].append(name)
+                    out["frame"].append(i)
+                    out["values"].append(row.tolist())
+        yield pd.DataFrame(out)
+
+
+def scan_feature_frames(local_files: DataFrame) -> DataFrame:
+    """The frame view of local tensors: one row per (recording, tensor, frame at 30 Hz) with the
+    frame's values flattened to doubles."""
+    return _npz_files(local_files).mapInPandas(_frame_rows, FRAMES_SCHEMA)

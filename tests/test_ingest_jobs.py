@@ -177,3 +177,29 @@ def test_real_ingest_writes_bundles_and_features(spark, store, scratch):
     assert sorted(os.listdir(b_folder)) == [f"{B}.json", f"{B}.wav"]
     with open(os.path.join(b_folder, f"{B}.json")) as fh:
         assert json.load(fh) == {"id": B}
+
+
+def test_schema_driven_downcast(spark):
+    from dyadspark.functions.tensors import downcast_columns
+    df = spark.createDataFrame(
+        [([1.0, 2.5], 3.0, {"a": [0.1]}, [[1.0]], (["x"], [2.0]))],
+        "t array<double>, s double, m map<string,array<double>>, n array<array<double>>, "
+        "st struct<names:array<string>, v:array<double>>")
+    out = downcast_columns(df)
+    types = dict(out.dtypes)
+    assert types["t"] == "array<float>" and types["s"] == "double"
+    assert types["m"] == "map<string,array<float>>" and types["n"] == "array<array<float>>"
+    assert types["st"] == "struct<names:array<string>,v:array<float>>"
+    assert out.first().t == [1.0, 2.5]
+
+
+def test_frame_view(spark, scratch):
+    from dyadspark.functions.tensors import npz_bytes
+    from dyadspark.sources.local import scan_feature_frames
+    data = npz_bytes({"smplh:body_pose": np.arange(12, dtype=np.float32).reshape(3, 2, 2),
+                      "smplh:is_valid": np.array([True, False, True])})
+    df = spark.createDataFrame([(f"/l/improvised/dev/0000/0001/{A}.npz", len(data), data)],
+                               "path string, size_bytes long, content binary")
+    rows = {(r.tensor, r.frame): r.values for r in scan_feature_frames(df).collect()}
+    assert rows[("smplh:body_pose", 2)] == [8.0, 9.0, 10.0, 11.0]
+    assert rows[("smplh:is_valid", 1)] == [0.0]
