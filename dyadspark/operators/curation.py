@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dyadspark.functions import ids
 from dyadspark.functions.ordinals import sorted_ordinal
+from dyadspark.sinks.staging import staged
 from dyadspark.sources.tables import dimension_as_text
 
 TRAITS = ["extraversion_raw", "agreeableness_raw", "conscientiousness_raw", "neuroticism_raw",
@@ -231,15 +232,15 @@ def cohort_report(clean_table: DataFrame) -> DataFrame:
 def write_key_array(keys: DataFrame, column: str, path: str) -> None:
     """Write distinct keys, sorted, as one JSON array of strings, one element per text line.
 
-    The lines are produced by a distributed sort and streamed into one file in order, so no single
-    row holds the whole list.
+    The keys are staged once, then numbered by a distributed sort and streamed into one file in order,
+    so no single row holds the whole list and the plan behind the keys runs once.
     """
-    ranked = sorted_ordinal(keys.select(column).where(F.col(column).isNotNull()).distinct(),
-                            [column], "_r")
+    distinct = staged(keys.select(column).where(F.col(column).isNotNull()).distinct(), "keys")
+    ranked = sorted_ordinal(distinct, [column], "_r")
     element = F.expr(f"substring(to_json(array(`{column}`)), 2, length(to_json(array(`{column}`))) - 2)")
     lines = ranked.select(
         "_r", F.concat(F.when(F.col("_r") == 0, F.lit("[")).otherwise(F.lit(",")), element).alias("value"))
-    tail = keys.agg(F.count(F.col(column)).alias("_n")).select(
+    tail = distinct.agg(F.count(F.col(column)).alias("_n")).select(
         F.lit(1 << 62).cast("long").alias("_r"),
         F.when(F.col("_n") == 0, F.lit("[]")).otherwise(F.lit("]")).alias("value"))
     (lines.unionByName(tail).orderBy("_r").coalesce(1).select("value")

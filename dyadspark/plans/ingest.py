@@ -18,22 +18,12 @@ from pyspark.sql import functions as F
 from dyadspark.functions import ids, jsontext, tensors
 from dyadspark.operators import manifest
 from dyadspark.sinks import files
+from dyadspark.sinks.staging import default_output_root
 
 INGEST_COLUMNS = ["file_id", "group_rank", "member_rank", "status", "local_dir", "assets_ok",
                   "assets_absent", "bundle_keys"]
 
 
-def default_output_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's files under the cluster's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
-    if not base:
-        raise ValueError("no output folder given and spark.checkpoint.dir is not set")
-    return f"{base.rstrip('/')}/dyadspark/{name}/{uuid.uuid4().hex}"
-
-
 def _manifest_with_status(requested, filelist, registry, remote_objects, metadata_docs,
                           include_video, groups, require_found=False):
     entries = manifest.select_entries(manifest.registry_entries(registry), include_video, groups)
@@ -49,7 +39,7 @@ def _local_dir(prefix: str | None = None):
     return folder
 
 
-def _persist_status(df: DataFrame, out_root: str, name: str) -> DataFrame:
+def persist_status(df: DataFrame, out_root: str, name: str) -> DataFrame:
     """Write a status table once and read it back, so the side effects behind it never rerun."""
     path = f"{out_root.rstrip('/')}/_status/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
@@ -84,7 +74,7 @@ def fetch_assets(requested: DataFrame, filelist: DataFrame, registry: DataFrame,
     _, status = _manifest_with_status(requested, filelist, registry, remote_objects, metadata_docs,
                                       include_video, groups, require_found=True)
     if not dry_run and source_root and out_root:
-        copies = _persist_status(copy_media(status, source_root, out_root)
+        copies = persist_status(copy_media(status, source_root, out_root)
                                  .select("file_id", "ordinal", "ok", "absent", "error"), out_root, "copies")
         status = status.join(copies.withColumnRenamed("error", "copy_error"), ["file_id", "ordinal"],
                              "left")
@@ -115,7 +105,7 @@ def write_json_bundles(entries: DataFrame, located: DataFrame, out_root: str) ->
     todo = docs.select("file_id", "bundle_keys",
                        F.concat(_local_dir(out_root), F.lit("/"), F.col("file_id"), F.lit(".json"))
                        .alias("path"), F.col("text").alias("data"))
-    written = _persist_status(
+    written = persist_status(
         todo.join(files.write_files(todo.select("path", "data")), "path")
         .select("file_id", "path", "bundle_keys", "ok", "error"), out_root, "json_bundles")
     return written.where("ok").select("file_id", "path", "bundle_keys")
@@ -159,7 +149,7 @@ def write_feature_bundles(objects: DataFrame, located: DataFrame, source_root: s
         "file_id", F.concat(_local_dir(out_root), F.lit("/"), F.col("file_id"), F.lit(".npz")).alias("path"),
         F.col("_t.name").alias("names"), F.col("_t.source").alias("sources"))
     n = max(1, objects.sparkSession.sparkContext.defaultParallelism)
-    written = _persist_status(todo.repartition(n).mapInPandas(_write_npz_batches, _NPZ_SCHEMA),
+    written = persist_status(todo.repartition(n).mapInPandas(_write_npz_batches, _NPZ_SCHEMA),
                               out_root, "feature_bundles")
     return written.where("ok").select("file_id", "path", "members")
 

@@ -27,11 +27,22 @@ def _keys(spark, data_dir, list_name, validate=True):
 # ---------------------------------------------------------------- sources
 
 
-def scan_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The catalog with declared types, parsed parts and validity; optionally stored partitioned."""
+def _out(spark, name, path):
+    from dyadspark.plans import ingest
+    return path or ingest.default_output_root(spark, name)
+
+
+def scan_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 write: bool = True) -> DataFrame:
+    """The catalog with declared types, parsed parts and validity.
+
+    With ``write`` the valid lines are stored as Parquet partitioned by label and split and the
+    invalid ones in a quarantine table, under ``out_dir`` (default: a new folder under the
+    checkpoint folder).
+    """
     scanned = tables.scan_catalog(_t(spark, data_dir, "filelist"))
-    if out_dir:
-        tables.write_catalog(scanned, out_dir)
+    if write:
+        tables.write_catalog(scanned, _out(spark, "catalog", out_dir))
     return scanned
 
 
@@ -165,18 +176,26 @@ def sample_sessions(spark, data_dir, n=1, k=4, seed=42, label=None, split=None,
 # ---------------------------------------------------------------- curation
 
 
-def build_interaction_table(spark, data_dir, out_path=None, fmt="parquet"):
-    table = curation.build_interaction_table(
+def _interaction_table(spark, data_dir):
+    return curation.build_interaction_table(
         _t(spark, data_dir, "filelist"), _t(spark, data_dir, "relationships"),
         _t(spark, data_dir, "prompts"), _t(spark, data_dir, "participants"))
-    if out_path:
-        curation.write_interaction_table(table, out_path, fmt)
+
+
+def build_interaction_table(spark, data_dir, out_path=None, write=True):
+    """The wide interaction table; with ``write`` also exported sorted, as Parquet (``table``) and
+    as CSV with participant ids joined by '|' (``csv``), under ``out_path``."""
+    table = _interaction_table(spark, data_dir)
+    if write:
+        root = _out(spark, "interaction_table", out_path).rstrip("/")
+        curation.write_interaction_table(table, f"{root}/table", "parquet")
+        curation.write_interaction_table(table, f"{root}/csv", "csv")
     return table
 
 
 def clean_interaction_table(spark, data_dir):
     """The interaction table with ``Undisclosed`` and empty cells turned into nulls."""
-    return curation.sentinels_to_null(build_interaction_table(spark, data_dir))
+    return curation.sentinels_to_null(_interaction_table(spark, data_dir))
 
 
 def cohort_interactions(spark, data_dir):
@@ -195,10 +214,11 @@ def cohort_funnel(spark, data_dir):
     return curation.cohort_funnel(clean_interaction_table(spark, data_dir))
 
 
-def cohort_session_keys(spark, data_dir, keys_from="complete", out_path=None):
+def cohort_session_keys(spark, data_dir, keys_from="complete", out_path=None, write=True):
+    """Distinct padded session keys of the cohort; with ``write`` also one JSON array file."""
     keys = curation.cohort_session_keys(clean_interaction_table(spark, data_dir), keys_from)
-    if out_path:
-        curation.write_key_array(keys, "session_key", out_path)
+    if write:
+        curation.write_key_array(keys, "session_key", _out(spark, "session_keys", out_path))
     return keys
 
 
@@ -259,7 +279,7 @@ def missing_required_assets(spark, data_dir):
 
 
 def cohort_download_plan(spark, data_dir):
-    keys = cohort_session_keys(spark, data_dir)
+    keys = cohort_session_keys(spark, data_dir, write=False)
     return manifest.download_plan(keys, _t(spark, data_dir, "filelist"),
                                   _t(spark, data_dir, "asset_registry"),
                                   _t(spark, data_dir, "remote_objects"))
@@ -373,10 +393,11 @@ def discover_pairs(spark, data_dir):
     return audio.discover_pairs(scan_audio_files(spark, data_dir))
 
 
-def channel_map(spark, data_dir, order="file_id", out_path=None):
+def channel_map(spark, data_dir, order="file_id", out_path=None, write=True):
+    """Channels of each local pair; with ``write`` also ``channel_map.csv`` sorted by key."""
     cmap = audio.channel_map(discover_pairs(spark, data_dir), order)
-    if out_path:
-        audio.write_channel_map(cmap, out_path)
+    if write:
+        audio.write_channel_map(cmap, _out(spark, "channel_map", out_path))
     return cmap.select(*audio.CHANNEL_MAP_COLUMNS)
 
 
@@ -384,11 +405,13 @@ def vad_segments(spark, data_dir):
     return audio.vad_segments(_t(spark, data_dir, "local_files"))
 
 
-def merge_vad(spark, data_dir, out_root=None):
+def merge_vad(spark, data_dir, out_root=None, write=True):
+    """Nested VAD of each local pair; with ``write`` also ``vad/<key>.json`` for valid pairs."""
     local = _t(spark, data_dir, "local_files")
     cmap = audio.channel_map(discover_pairs(spark, data_dir))
     merged = audio.merge_vad(cmap, audio.vad_segments(local))
-    if out_root:
+    if write:
+        out_root = _out(spark, "merged_vad", out_root)
         from dyadspark.sinks import files
         todo = merged.where("valid").select(
             F.concat(F.lit(out_root.rstrip("/") + "/vad/"), F.col("interaction_key"), F.lit(".json")).alias("path"),
@@ -405,11 +428,17 @@ def resample_audio(spark, data_dir):
     return audio.resample_audio(_t(spark, data_dir, "local_files"))
 
 
-def merge_stereo(spark, data_dir, out_root=None):
+def merge_stereo(spark, data_dir, out_root=None, write=True):
+    """Stereo lengths and levels of each local pair; with ``write`` also ``wavs/<key>.wav``."""
     from dyadspark.plans import preprocess
     local = _t(spark, data_dir, "local_files")
     cmap = audio.channel_map(discover_pairs(spark, data_dir))
-    return preprocess.merge_stereo(cmap, local, out_root)
+    if not write:
+        return preprocess.merge_stereo(cmap, local, None)
+    from dyadspark.plans.ingest import persist_status
+    root = _out(spark, "stereo", out_root)
+    # The WAV writes happen inside the stage, so its result is stored once and read back.
+    return persist_status(preprocess.merge_stereo(cmap, local, root), root, "stereo")
 
 
 def preprocess_pairs(spark, data_dir, out_root=None):
@@ -473,7 +502,7 @@ def cohort_subset(spark, data_dir, out_root, keys_from="complete", table_format=
     Writes ``interactions`` (sorted), ``report`` (one JSON text) and ``session_keys`` (one JSON
     array) under ``out_root`` and returns the funnel row.
     """
-    table = build_interaction_table(spark, data_dir)
+    table = _interaction_table(spark, data_dir)
     curation.write_interaction_table(table, f"{out_root.rstrip('/')}/interactions", table_format)
     stored = spark.read.format(table_format).load(f"{out_root.rstrip('/')}/interactions") \
         if table_format == "parquet" else table
