@@ -35,8 +35,6 @@ def _sides(cmap: DataFrame, contents: DataFrame | None, extra: list[str]) -> Dat
     ).select("interaction_key", *extra, "_s.channel", "_s.path")
     if contents is not None:
         sides = sides.join(contents.select("path", "content"), "path", "left")
-    else:
-        sides = sides.withColumn("content", F.lit(None).cast("binary"))
     return sides
 
 
@@ -52,7 +50,8 @@ def _stereo(pdf: pd.DataFrame):
     """Decode, resample and pad both sides of one pair; returns (key, channels, lengths)."""
     pdf = pdf.sort_values("channel")
     signals = []
-    for path, content in zip(pdf["path"], pdf["content"]):
+    contents = pdf["content"] if "content" in pdf else [None] * len(pdf)
+    for path, content in zip(pdf["path"], contents):
         rate, _, x = signal.decode_wav(_read(path, content))
         signals.append(signal.resample(x, rate))
     lengths = [len(s) for s in signals]
