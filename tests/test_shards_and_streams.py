@@ -124,3 +124,24 @@ def test_compacted_table_reads_the_same(spark, scratch):
         .write.mode("append").parquet(folder)
     got = {r.interaction_key: r for r in catalog_stream.stream_catalog_interactions(spark, folder, table, ckpt).collect()}
     assert got["V00_S0001_I00000001"].n_rows == 2 and got["V00_S0001_I00000001"].first_row_ord == 0
+
+
+def test_pairs_from_files_landing_in_a_folder(spark, scratch):
+    root = os.path.join(scratch, "download")
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+
+    def land(rel):
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(b"made-up audio bytes")
+
+    land("improvised/dev/0000/0001/V00_S0001_I00000001_P0001.wav")
+    land("improvised/dev/0000/0001/notes.txt")
+    first = {r.interaction_key: r for r in local_pairs.stream_local_pairs(
+        spark, root, table, ckpt, watch_files=True).collect()}
+    assert first["V00_S0001_I00000001"].n_files == 1 and not first["V00_S0001_I00000001"].is_pair
+    land("improvised/dev/0000/0007/V00_S0001_I00000001_P0002.wav")
+    second = {r.interaction_key: r for r in local_pairs.stream_local_pairs(
+        spark, root, table, ckpt, watch_files=True).collect()}
+    assert second["V00_S0001_I00000001"].is_pair and len(second) == 1
