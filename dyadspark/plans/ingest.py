@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dyadspark.functions import ids, jsontext, tensors
 from dyadspark.operators import manifest
 from dyadspark.sinks import files
-from dyadspark.sinks.staging import default_output_root
+from dyadspark.sinks.staging import default_output_root, staged
 
 INGEST_COLUMNS = ["file_id", "group_rank", "member_rank", "status", "local_dir", "assets_ok",
                   "assets_absent", "bundle_keys"]
@@ -164,6 +164,9 @@ def ingest_recordings(selection: DataFrame, filelist: DataFrame, registry: DataF
     older one), ``<file_id>.npz`` when a tensor is fetched, and copies audio and video when
     ``source_root`` is given. A dry run writes nothing and returns the same rows.
     """
+    if not dry_run:
+        # A real run reads the selection several times (statuses, bundles, copies): stage it once.
+        selection = staged(selection.select("file_id", "group_rank", "member_rank"), "selection")
     requested = selection.select("file_id").distinct()
     located, status = _manifest_with_status(requested, filelist, registry, remote_objects,
                                             metadata_docs, include_video, groups)

@@ -279,7 +279,9 @@ def missing_required_assets(spark, data_dir):
 
 
 def cohort_download_plan(spark, data_dir):
-    keys = cohort_session_keys(spark, data_dir, write=False)
+    from dyadspark.sinks.staging import staged
+    # The session keys come out of the whole curation plan; stage them once for the lookups.
+    keys = staged(cohort_session_keys(spark, data_dir, write=False), "download_keys")
     return manifest.download_plan(keys, _t(spark, data_dir, "filelist"),
                                   _t(spark, data_dir, "asset_registry"),
                                   _t(spark, data_dir, "remote_objects"))
