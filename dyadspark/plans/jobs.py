@@ -189,6 +189,8 @@ def build_interaction_table(spark, data_dir, out_path=None, write=True):
     if write:
         root = _out(spark, "interaction_table", out_path).rstrip("/")
         curation.write_interaction_table(table, f"{root}/table", "parquet")
+        # The stored table is the result: the CSV export and the caller read it, not the plan again.
+        table = spark.read.parquet(f"{root}/table")
         curation.write_interaction_table(table, f"{root}/csv", "csv")
     return table
 
