@@ -144,3 +144,42 @@ def test_decode_and_resample(spark, scale):
         assert dec[path].ok and dec[path].sample_rate == rate and dec[path].n_samples == n
         assert abs(dec[path].sum_abs - sum_abs) < 1e-6 * max(1.0, sum_abs)
         assert res[path].n_out == n_out and abs(res[path].rms - rms) <= 1e-6 * max(rms, 1e-9)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_scan_features_and_downcast(spark, scale):
+    import re
+    import zipfile
+    d = folder(scale)
+    want, want_down = {}, {}
+    for r in table(d, "local_files"):
+        m = re.search(r"(?:^|/)(V[0-9]+_S[0-9]+_I[0-9]+_P[0-9]+)\.npz$", r["path"])
+        if not m:
+            continue
+        fid = m.group(1)
+        try:
+            with zipfile.ZipFile(io.BytesIO(r["content"])) as zf:
+                members = [(n[:-4], np.load(io.BytesIO(zf.read(n)), allow_pickle=False)) for n in zf.namelist()]
+        except Exception:
+            want[(fid, None)] = (None, None, False)
+            continue
+        for name, arr in members:
+            total = float(np.count_nonzero(arr)) if arr.dtype == bool else float(arr.sum(dtype=np.float64))
+            want[(fid, name)] = (str(arr.dtype), list(arr.shape), True, total)
+            narrow = arr.astype(np.float32) if arr.dtype == np.float64 else arr
+            t2 = float(np.count_nonzero(narrow)) if narrow.dtype == bool else float(narrow.sum(dtype=np.float64))
+            want_down[(fid, name)] = (str(arr.dtype), str(narrow.dtype), t2)
+    got = {(r.file_id, r.tensor): r for r in jobs.scan_features(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        if not w[2]:
+            assert not got[k].ok
+            continue
+        g = got[k]
+        assert (g.dtype, g.shape, g.ok) == (w[0], w[1], True)
+        assert abs(g.value_sum - w[3]) <= 1e-9 * max(1.0, abs(w[3]))
+    down = {(r.file_id, r.tensor): r for r in jobs.downcast_floats(spark, d).collect()}
+    assert down.keys() == want_down.keys()
+    for k, (din, dout, total) in want_down.items():
+        assert (down[k].dtype_in, down[k].dtype_out) == (din, dout)
+        assert abs(down[k].value_sum - total) <= 1e-9 * max(1.0, abs(total))
