@@ -183,3 +183,27 @@ def test_scan_features_and_downcast(spark, scale):
     for k, (din, dout, total) in want_down.items():
         assert (down[k].dtype_in, down[k].dtype_out) == (din, dout)
         assert abs(down[k].value_sum - total) <= 1e-9 * max(1.0, abs(total))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stereo_lengths_follow_the_resampled_sides(spark, scale):
+    import re
+    d = folder(scale)
+    groups = {}
+    for r in table(d, "local_files"):
+        name = r["path"].rsplit("/", 1)[-1]
+        if not name.endswith(".wav"):
+            continue
+        m = re.search(r"(V[0-9]+_S[0-9]+_I[0-9]+)_P[0-9]+", name[:-4])
+        if m:
+            groups.setdefault(m.group(1), []).append(r["path"])
+    lengths = {r.path: r.n_out for r in jobs.resample_audio(spark, d).collect()}
+    want = {}
+    for key, paths in groups.items():
+        if len(paths) != 2 or not all(p in lengths for p in paths):
+            continue
+        first, second = sorted(paths, key=lambda p: p.rsplit("/", 1)[-1][:-4])
+        want[key] = (lengths[first], lengths[second], max(lengths[first], lengths[second]))
+    got = {r.interaction_key: (r.len_0, r.len_1, r.n_samples)
+           for r in jobs.merge_stereo(spark, d, write=False).collect()}
+    assert got == want
