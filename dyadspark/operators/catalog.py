@@ -122,26 +122,45 @@ def sessions_with_min_recordings(filelist: DataFrame, label=None, split=None, n:
 
 
 def dataset_stats(filelist: DataFrame) -> DataFrame:
-    """Distinct counts overall, per vendor and per session, in one rollup over parsed ids."""
-    cat = filelist.where(ids.id_matches("file_id")).select(*ids.id_parts("file_id"))
-    keyed = cat.select(
-        "vendor", "session",
-        F.concat_ws("_", "vendor", "session", "interaction").alias("_i"),
-        F.concat_ws("_", "vendor", "participant").alias("_p"),
-        F.concat_ws("_", "vendor", "session").alias("_s"),
-    )
-    g = keyed.rollup("vendor", "session").agg(
-        F.grouping_id().alias("_gid"),
-        F.count_distinct("vendor").alias("n_vendors"),
-        F.count_distinct("_s").alias("n_sessions"),
-        F.count_distinct("_i").alias("n_interactions"),
-        F.count_distinct("_p").alias("n_participants"),
-        F.count(F.lit(1)).alias("n_recordings"),
-    )
-    level = (F.when(F.col("_gid") == 3, F.lit("all"))
-             .when(F.col("_gid") == 1, F.lit("vendor")).otherwise(F.lit("session")))
-    return g.select(level.alias("level"), "vendor", "session", "n_vendors", "n_sessions",
-                    "n_interactions", "n_participants", "n_recordings")
+    """Distinct counts overall, per vendor and per session.
+
+    Each distinct count is its own aggregation over de-duplicated keys (partial aggregation removes
+    repeats before the shuffle), and nested counts are summed upwards: interactions and sessions
+    nest in their vendor, participants do not, so they are counted at each level.
+    """
+    p = filelist.where(ids.id_matches("file_id")).select(*ids.id_parts("file_id"))
+    per_session = p.groupBy("vendor", "session").agg(F.count(F.lit(1)).alias("n_recordings"))
+    interactions = (p.select("vendor", "session", "interaction").distinct()
+                    .groupBy("vendor", "session").agg(F.count(F.lit(1)).alias("n_interactions")))
+    people_in_session = (p.select("vendor", "session", "participant").distinct()
+                         .groupBy("vendor", "session").agg(F.count(F.lit(1)).alias("n_participants")))
+    sessions = per_session.join(interactions, ["vendor", "session"]).join(
+        people_in_session, ["vendor", "session"])
+    people = p.select("vendor", "participant").distinct()
+    vendor_people = people.groupBy("vendor").agg(F.count(F.lit(1)).alias("n_participants"))
+    vendors = sessions.groupBy("vendor").agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.sum("n_interactions").alias("n_interactions"),
+        F.sum("n_recordings").alias("n_recordings")).join(vendor_people, "vendor")
+    overall = vendors.agg(
+        F.count(F.lit(1)).alias("n_vendors"), F.sum("n_sessions").alias("n_sessions"),
+        F.sum("n_interactions").alias("n_interactions"), F.sum("n_recordings").alias("n_recordings"))
+    overall_people = people.agg(F.count(F.lit(1)).alias("n_participants"))
+    all_row = overall.unionByName(overall_people, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("n_vendors", "n_sessions", "n_interactions", "n_participants",
+                                      "n_recordings")])
+    cols = ["n_vendors", "n_sessions", "n_interactions", "n_participants", "n_recordings"]
+    none = F.lit(None).cast("string")
+    session_rows = sessions.select(F.lit("session").alias("level"), "vendor", "session",
+                                   F.lit(1).cast("long").alias("n_vendors"),
+                                   F.lit(1).cast("long").alias("n_sessions"),
+                                   "n_interactions", "n_participants", "n_recordings")
+    vendor_rows = vendors.select(F.lit("vendor").alias("level"), "vendor", none.alias("session"),
+                                 F.lit(1).cast("long").alias("n_vendors"), "n_sessions", "n_interactions",
+                                 "n_participants", "n_recordings")
+    all_rows = all_row.select(F.lit("all").alias("level"), none.alias("vendor"), none.alias("session"),
+                              *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    out = session_rows.unionByName(vendor_rows).unionByName(all_rows)
+    return out.select("level", "vendor", "session", *[F.col(c).cast("long").alias(c) for c in cols])
 
 
 def parse_file_ids(filelist: DataFrame) -> DataFrame:
