@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 WORD_END = "</w>"
 MAX_CACHED_WORDS = 400_000
-MAX_CACHED_PAIRS = 1_000_000
+MAX_CACHED_PAIRS = 500_000
 ROWS_PER_STEP = 4000
 
 # What the vocabulary's pre-tokenizer splits words into.
@@ -208,6 +208,22 @@ def encoder(vocabulary) -> PrefixEncoder:
     return _LOADED[key]
 
 
+_DECODERS: dict[int, tuple[Tokenizer, np.ndarray]] = {}
+
+
+def decoder(vocabulary) -> tuple[Tokenizer, np.ndarray]:
+    """This Python worker's library for a broadcast vocabulary, and the token of each id."""
+    text = vocabulary.value
+    key = hash(text)
+    if key not in _DECODERS:
+        library = Tokenizer.from_str(text)
+        tokens = library.get_vocab()
+        words = np.full(max(tokens.values()) + 1, "", object)
+        words[list(tokens.values())] = list(tokens)
+        _DECODERS[key] = library, words
+    return _DECODERS[key]
+
+
 def share_vocabulary(df: DataFrame, path: str):
     """The vocabulary file's text (a few MB), sent to every executor once."""
     with open(path, encoding="utf-8") as f:
@@ -252,26 +268,21 @@ def decode_ids(df: DataFrame, vocabulary_path: str, id_col: str = "doc_id") -> D
     shared = share_vocabulary(df, vocabulary_path)
 
     def run(batches):
-        library = encoder(shared).library
-        words = np.full(library.get_vocab_size(), "", object)
-        for word, i in library.get_vocab().items():
-            words[i] = word
-        for b in steps(batches):
-            ids = b.column(1)
-            flat, ends = words[ids.flatten().to_numpy()].tolist(), np.cumsum([0, *map(len, ids.fill_null([]))]) \
-                if ids.null_count else ids.offsets.to_numpy() - ids.offsets[0].as_py()
-            texts = [_decoded(library, flat[a:z]) for a, z in zip(ends[:-1], ends[1:], strict=True)]
+        library, words = decoder(shared)
+        for b in steps(batches, ROWS_PER_STEP // 4):
+            ids = b.column(1).fill_null(pa.scalar([], b.column(1).type))
+            ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+            flat = ids.flatten().to_numpy()
+            if library.decoder is None:  # the library then joins tokens by spaces
+                texts = [" ".join(words[flat[a:z]].tolist()) for a, z in zip(ends[:-1], ends[1:], strict=True)]
+            else:
+                texts = [library.decode(flat[a:z].tolist(), skip_special_tokens=False) for a, z in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([b.column(0), ids, pa.array(texts, pa.string())], [id_col, "ids", "decoded"])
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, decoded string")
 
 
-def _decoded(library: Tokenizer, words: list[str]) -> str:
-    """Without a decoder of its own the vocabulary joins tokens by spaces."""
-    return " ".join(words) if library.decoder is None else library.decoder.decode(words)
-
-
 def encoding_digests(spark, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Digests of every document's encoding and of what it decodes to."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
