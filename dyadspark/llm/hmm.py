@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dyadspark.llm.bpe import steps
 from dyadspark.llm.staging import stage
 
 STATES = 8
@@ -35,22 +36,21 @@ WINDOW = 128
 WARM_WINDOWS = 6000
 WARM_PASSES = 15
 PASSES = 3
+BLOCK_ROWS = 5000
 
 
-def _spelling_class(word: bytes) -> int:
-    """Words that begin and end alike share a class."""
-    return xxhash.xxh32_intdigest(word[:2] + b" " + word[-1:]) % CLASSES
+def word_key(word: bytes) -> int:
+    """A word's hash; its lowest bits are its class, shared by words that begin and end alike."""
+    return xxhash.xxh3_64_intdigest(word) // CLASSES * CLASSES + xxhash.xxh32_intdigest(word[:2] + b" " + word[-1:]) % CLASSES
 
 
 def number_words(df: DataFrame, id_col: str, text_col: str, held_col: str) -> DataFrame:
     """One row per block of documents: ids, word positions as numbers into the block's own list of
-    distinct words, and for each of those its hash, class and count in training texts."""
+    distinct words, and for each of those its key and count in training texts."""
     kind = df.schema[id_col].dataType.simpleString()
 
     def run(batches):
-        for b in batches:
-            if not b.num_rows:
-                continue
+        for b in steps(batches, BLOCK_ROWS):
             text = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(b.column(1), "").cast(pa.large_string())))
             split = pc.ascii_split_whitespace(text)
             coded = split.flatten().dictionary_encode()
@@ -62,22 +62,19 @@ def number_words(df: DataFrame, id_col: str, text_col: str, held_col: str) -> Da
             held = b.column(2).to_numpy(zero_copy_only=False).astype(bool)
             words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
             count = np.bincount(codes[np.repeat(~held, n)], minlength=len(words))
-            digest = xxhash.xxh3_64_intdigest
-            hashes = np.array([digest(w) for w in words], np.uint64).view(np.int64)
+            keys = np.array([word_key(w) for w in words], np.uint64).view(np.int64)
             def one(x):
                 return pa.array([x])
 
             yield pa.RecordBatch.from_arrays([
-                one(uuid.uuid4().hex), pa.ListArray.from_arrays(pa.array([0, b.num_rows], pa.int32()), b.column(0)),
+                one(uuid.uuid4().int >> 65), pa.ListArray.from_arrays(pa.array([0, b.num_rows], pa.int32()), b.column(0)),
                 one(held.tolist()), one(n.astype(np.int32).tobytes()), one(codes.astype(np.int32).tobytes()),
-                pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(hashes)),
-                one(np.array([_spelling_class(w) for w in words], np.int32).tobytes()),
+                pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(keys)),
                 pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(count.astype(np.int32)))],
-                ["block", "ids", "held", "lengths", "codes", "hashes", "classes", "counts"])
+                ["block", "ids", "held", "lengths", "codes", "words", "counts"])
 
     return df.select(id_col, text_col, F.coalesce(held_col, F.lit(True)).alias("held")).mapInArrow(
-        run, f"block string, ids array<{kind}>, held array<boolean>, lengths binary, codes binary, hashes array<long>, "
-             "classes binary, counts array<int>")
+        run, f"block long, ids array<{kind}>, held array<boolean>, lengths binary, codes binary, words array<long>, counts array<int>")
 
 
 @dataclass(frozen=True)
@@ -91,6 +88,21 @@ class Corpus:
     class_words: np.ndarray
     discount: float
 
+    def end_score(self) -> float:
+        """The unigram model's log10 probability of an end."""
+        return float(np.log10((self.texts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))))
+
+    def word_scores(self, symbol: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each distinct word, the unigram model's log10 probability and that within its symbol."""
+        base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
+        within = np.zeros(len(symbol))
+        rare = symbol >= WORDS
+        group, c = symbol[rare] - WORDS, count[rare]
+        total = self.class_tokens[group]
+        share = np.where(c > 0, c - self.discount, self.discount * self.class_words[group]) / np.maximum(total, 1)
+        within[rare] = np.log10(np.where(total > 0, share, 1.0))
+        return base, within
+
 
 @dataclass
 class Model:
@@ -238,82 +250,68 @@ def score_texts(df: DataFrame, held_col: str, id_col: str = "doc_id", text_col:
     """
     kind = df.schema[id_col].dataType.simpleString()
     blocks = stage(number_words(df, id_col, text_col, held_col), "blocks")
-    found = blocks.select("block", F.posexplode(F.arrays_zip("hashes", "counts")).alias("at", "w")).select(
-        "block", "at", F.col("w.hashes").alias("word"), F.col("w.counts").alias("n"))
-    words = stage(found.groupBy("word").agg(F.sum("n").alias("c")), "word_counts")
-    sums = words.agg(F.sum("c"), F.sum((F.col("c") > 0).cast("long")), F.sum((F.col("c") == 1).cast("long")),
-                     F.sum((F.col("c") == 2).cast("long"))).first()
+    found = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
+        "block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    words = stage(found.groupBy("word").agg(F.sum("n").cast("int").alias("c")), "word_counts")
     texts = blocks.agg(F.sum(F.size(F.filter("held", lambda h: ~h)))).first()[0] or 0
     top = df.sparkSession.createDataFrame(
         [(r["word"], i) for i, r in enumerate(words.where("c > 1").orderBy(F.desc("c"), "word").limit(WORDS).collect())],
         "word long, symbol int")
+    corpus = _totals(words, top, texts)
     counted = found.select("block", "at", "word").join(words, "word").join(F.broadcast(top), "word", "left").select(
-        "block", "at", "c", F.coalesce("symbol", F.lit(-1)).alias("symbol"))
+        "block", "at", "c", F.coalesce("symbol", WORDS + F.col("word").bitwiseAND(CLASSES - 1)).cast("int").alias("symbol"))
+    shared = df.sparkSession.sparkContext.broadcast(corpus)
 
     def encode(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        row = {c: theirs[c][0] for c in theirs.column_names}
-        codes, lengths = (np.frombuffer(row[c].as_py(), np.int32) for c in ("codes", "lengths"))
-        classes = np.frombuffer(row["classes"].as_py(), np.int32)
-        symbol, count = np.zeros(len(classes), np.int64), np.zeros(len(classes), np.int64)
+        codes, lengths = (np.frombuffer(theirs[c][0].as_py(), np.int32) for c in ("codes", "lengths"))
+        symbol, count = np.zeros(len(ours), np.int32), np.zeros(len(ours), np.int32)
         at = ours["at"].to_numpy()
         symbol[at], count[at] = ours["symbol"].to_numpy(), ours["c"].to_numpy()
-        symbol = np.where(symbol < 0, WORDS + classes, symbol)
+        base, within = shared.value.word_scores(symbol, count)
+        row = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         # An end token closes every text.
-        places = np.arange(len(codes)) + np.repeat(np.arange(len(lengths)), lengths)
         symbols = np.full(len(codes) + len(lengths), END, np.uint16)
-        symbols[places] = symbol[codes]
+        symbols[np.arange(len(codes)) + row] = symbol[codes]
+        end, known = shared.value.end_score(), int(texts > 0)
+
+        def total(per_word: np.ndarray) -> np.ndarray:
+            return np.bincount(row, per_word[codes], len(lengths))
+
+        def one(values: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+
         return pa.table({"ids": theirs["ids"], "held": theirs["held"], "lengths": pa.array([(lengths + 1).astype(np.int32).tobytes()]),
-                         "symbols": pa.array([symbols.tobytes()]), "counts": pa.array([count[codes].astype(np.int64).tobytes()])})
+                         "symbols": pa.array([symbols.tobytes()]), "known": one(total(count > 0).astype(np.int64) + known),
+                         "base": one(total(base) + end), "within": one(total(within))})
 
     encoded = stage(
-        counted.groupBy("block").cogroup(blocks.select(F.col("block").alias("of"), "ids", "held", "lengths", "codes", "classes").groupBy("of"))
-        .applyInArrow(encode, f"ids array<{kind}>, held array<boolean>, lengths binary, symbols binary, counts binary"), "encoded")
-    corpus = _class_totals(encoded, sums, texts)
-    model = _train(encoded, texts, corpus.tokens)
-    shared = df.sparkSession.sparkContext.broadcast((model, corpus))
+        counted.groupBy("block").cogroup(blocks.select(F.col("block").alias("of"), "ids", "held", "lengths", "codes").groupBy("of"))
+        .applyInArrow(encode, f"ids array<{kind}>, held array<boolean>, lengths binary, symbols binary, known array<long>, "
+                              "base array<double>, within array<double>"), "encoded")
+    model = df.sparkSession.sparkContext.broadcast(_train(encoded, texts, corpus.tokens))
 
     def score(batches):
-        m, k = shared.value
         for b in batches:
             for i, (symbols, lengths, held) in enumerate(_read(b)):
-                count = np.full(len(symbols), k.texts, np.int64)
-                word = symbols != END
-                count[word] = np.frombuffer(b.column("counts")[i].as_py(), np.int64)
-                row = np.repeat(np.arange(len(lengths)), lengths)
-                base = np.log10((count + 0.1) / (k.tokens + 0.1 * (k.distinct + 1)))
-                rare = np.flatnonzero((symbols >= WORDS) & word)
-                group, c = symbols[rare].astype(np.int64) - WORDS, count[rare]
-                unseen = k.discount * k.class_words[group]
-                share = np.where(k.class_tokens[group] > 0, np.where(c > 0, c - k.discount, unseen) / np.maximum(k.class_tokens[group], 1), 1.0)
-                within = np.bincount(row[rare], np.log10(share), len(lengths))
+                ids, known, base, within = (b.column(c)[i].values for c in ("ids", "known", "base", "within"))
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("ids")[i].values, pa.array(held), pa.array(lengths), pa.array(np.bincount(row, count > 0, len(lengths)).astype(np.int64)),
-                     pa.array(np.full(len(lengths), k.tokens)), pa.array(np.bincount(row, base, len(lengths))),
-                     pa.array(forward(m, symbols, lengths) + within)],
+                    [ids, pa.array(held), pa.array(lengths), known, pa.array(np.full(len(lengths), corpus.tokens)), base,
+                     pa.array(forward(model.value, symbols, lengths) + within.to_numpy())],
                     [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return encoded.mapInArrow(score, f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                      "base_score double, score double")
 
 
-def _class_totals(encoded: DataFrame, sums, texts: int) -> Corpus:
-    """Each class's training tokens and, weighting every token by 1/count, its distinct words."""
-    def run(batches):
-        tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
-        for b in batches:
-            for i, (symbols, lengths, held) in enumerate(_read(b)):
-                use = np.repeat(~held, lengths)[symbols != END]
-                s, c = symbols[symbols != END][use].astype(np.int64) - WORDS, np.frombuffer(b.column("counts")[i].as_py(), np.int64)[use]
-                tokens += np.bincount(s[s >= 0], minlength=CLASSES)
-                words += np.bincount(s[s >= 0], 1 / c[s >= 0], CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(tokens), pa.array(words)], ["k", "t", "w"])
-
-    rows = encoded.mapInArrow(run, "k int, t double, w double").groupBy("k").agg(F.sum("t"), F.sum("w")).collect()
-    tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
-    for k, t, w in rows:
-        tokens[k], words[k] = t, round(w)
-    once, twice = (sums[2] or 0), (sums[3] or 0)
-    return Corpus(int((sums[0] or 0) + texts), int((sums[1] or 0) + (texts > 0)), int(texts), tokens, words,
+def _totals(words: DataFrame, top: DataFrame, texts: int) -> Corpus:
+    """Totals over all words, and over each class's words that are no symbols themselves."""
+    seen = F.count(F.when(F.col("c") > 0, 1))
+    tokens, distinct, once, twice = words.agg(F.sum("c"), seen, F.count(F.when(F.col("c") == 1, 1)), F.count(F.when(F.col("c") == 2, 1))).first()
+    class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
+    rest = words.join(F.broadcast(top), "word", "left_anti")
+    for k, t, w in rest.groupBy(F.col("word").bitwiseAND(CLASSES - 1)).agg(F.sum("c"), seen).collect():
+        class_tokens[k], class_words[k] = t, w
+    return Corpus(int((tokens or 0) + texts), int(distinct + (texts > 0)), int(texts), class_tokens, class_words,
                   min(0.95, max(0.05, once / max(once + 2 * twice, 1))))
 
 
