@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 DIGITS_ID = r"^V([0-9]+)_S([0-9]+)_I([0-9]+)_P([0-9]+)"
 WORD_ID = r"^V([0-9]+)_S([0-9]+)_I([0-9]+)_P([\p{L}\p{N}_]+)"
 SEARCH_ID = r"V([0-9]+)_S([0-9]+)_I([0-9]+)_(P[0-9]+)"
-WHOLE_ID = r"^V[0-9]+_S[0-9]+_I[0-9]+_P[0-9]+$"
-SESSION_KEY = r"^V([0-9]+)_S([0-9]+)$"
-INTERACTION_KEY = r"^V([0-9]+)_S([0-9]+)_I([0-9]+)$"
+WHOLE_ID = r"^V[0-9]+_S[0-9]+_I[0-9]+_P[0-9]+\z"
+SESSION_KEY = r"^V([0-9]+)_S([0-9]+)\z"
+INTERACTION_KEY = r"^V([0-9]+)_S([0-9]+)_I([0-9]+)\z"
 
 GRAMMARS = {"digits": DIGITS_ID, "word": WORD_ID, "search": SEARCH_ID}
 PARTS = ("vendor", "session", "interaction", "participant")

@@ -20,8 +20,19 @@ def strip_ws(c) -> Column:
 
 
 def is_json(c) -> Column:
-    """True if the text is one JSON value; null text gives false."""
-    return F.coalesce(F.try_parse_json(_c(c)).isNotNull(), F.lit(False))
+    """True if the text is one JSON value and nothing else; null text gives false.
+
+    Spark's parser stops after the first value, so the text is read as the first of two elements.
+    Repeated keys are valid where ``spark.sql.variant.allowDuplicateKeys`` is on.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _c(c), F.lit(',"~"]')))
+    return F.coalesce((F.try_variant_get(pair, "$[1]", "string") == "~")
+                      & F.try_variant_get(pair, "$[2]", "string").isNull(), F.lit(False))
+
+
+def json_value(c) -> Column:
+    """The parsed value of a text that is one JSON value and nothing else, or null."""
+    return F.when(is_json(c), F.try_parse_json(_c(c)))
 
 
 def jsonl_lines(c) -> Column:
@@ -32,7 +43,7 @@ def jsonl_lines(c) -> Column:
 def is_jsonl(c) -> Column:
     """True if every non-blank line of the body is one JSON value (an empty body is valid)."""
     return F.coalesce(
-        F.forall(jsonl_lines(c), lambda line: F.try_parse_json(line).isNotNull()), F.lit(False))
+        F.forall(jsonl_lines(c), is_json), F.lit(False))
 
 
 def json_array_of_lines(c) -> Column:

@@ -10,33 +10,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from dyadspark.sinks.staging import staged
+
+
+def _with_offsets(rows: DataFrame, group: str, number: str, name: str) -> DataFrame:
+    """``name`` = ``number`` plus the rows of all smaller groups; one count per group meets in one task."""
+    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(group, F.coalesce(before, F.lit(0)).alias("_off"))
+    return rows.join(F.broadcast(offsets), group).withColumn(name, F.col("_off") + F.col(number)).drop(group, number, "_off")
+
 
 def _number_partitions(df: DataFrame, name: str) -> DataFrame:
-    tagged = (df.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright(F.col("_mid"), 33)))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_off"),
-    )
-    out = tagged.join(F.broadcast(offsets), "_pid", "left").withColumn(
-        name,
-        F.coalesce(F.col("_off"), F.lit(0)) + (F.col("_mid") - F.shiftleft(F.col("_pid"), 33)),
-    )
-    return out.drop("_mid", "_pid", "_off")
+    """Number rows by partition and position. The tagged rows are stored first: computed twice, once to
+    count and once to number, they could fall into different partitions."""
+    tagged = staged(df.withColumn("_mid", F.monotonically_increasing_id()), "ordinals")
+    split = tagged.select("*", F.shiftright("_mid", 33).alias("_pid"), F.col("_mid").bitwiseAND((1 << 33) - 1).alias("_at")).drop("_mid")
+    return _with_offsets(split, "_pid", "_at", name)
 
 
 def scan_ordinal(df: DataFrame, name: str = "row_no") -> DataFrame:
-    """Number the rows of a scan in file order. Apply it directly to a file scan.
+    """Number the rows of a scan in file order, by file name and then by place. Apply it directly to a
+    file scan.
 
-    A scan of one Parquet file takes the reader's own row index (no extra pass); anything else is
-    numbered with per-partition offsets.
+    Parquet scans take the reader's own row index; other input is stored once and numbered from that.
     """
     try:
-        single = len(df.inputFiles()) == 1 and df.inputFiles()[0].endswith(".parquet")
-        if single:
-            return df.select("*", F.col("_metadata.row_index").cast("long").alias(name))
+        files = df.inputFiles()
+        if files and all(f.endswith(".parquet") for f in files):
+            if len(files) == 1:
+                return df.select("*", F.col("_metadata.row_index").cast("long").alias(name))
+            rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").cast("long").alias("_at"))
+            return _with_offsets(rows, "_file", "_at", name)
     except AnalysisException:
         pass
     return _number_partitions(df, name)

@@ -22,41 +22,12 @@ TENSOR_GROUPS = ["smplh", "boxes_and_keypoints", "movement", "movement_v4"]
 DOCUMENT_GROUPS = ["metadata", "annotations"]
 MEDIA_GROUPS = ["audio", "video"]
 
-# Largest registry accepted as a literal; the real one has fifty rows.
-MAX_REGISTRY_ROWS = 1000
-
-
-_REGISTRY_CACHE: dict[tuple, list[dict]] = {}
-
-
-def _registry_key(registry: DataFrame) -> tuple | None:
-    """Files and modification times behind a registry scan, or None when it is not a plain scan."""
-    import os
-    try:
-        files = sorted(registry.inputFiles())
-        if not files:
-            return None
-        local = [f[len("file:"):] if f.startswith("file:") else f for f in files]
-        return tuple((f, os.path.getmtime(f)) for f in local) + (registry.schema.simpleString(),)
-    except Exception:  # not a local file scan: read it every time
-        return None
-
-
 def registry_entries(registry: DataFrame) -> list[dict]:
-    """The asset registry as a list of dicts in ordinal order, after checking its size.
+    """The asset registry as a list of dicts in ordinal order.
 
-    A registry read from unchanged files is collected once per process.
+    It lists the kinds of assets one recording can have, so its size does not follow the corpus.
     """
-    key = _registry_key(registry)
-    if key is not None and key in _REGISTRY_CACHE:
-        return _REGISTRY_CACHE[key]
-    rows = registry.orderBy("ordinal").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"asset registry has more than {MAX_REGISTRY_ROWS} rows")
-    entries = [r.asDict() for r in rows]
-    if key is not None:
-        _REGISTRY_CACHE[key] = entries
-    return entries
+    return [r.asDict() for r in registry.orderBy("ordinal").collect()]
 
 
 def resolve_groups(groups: list[str] | str | None, entries: list[dict]) -> list[str]:

@@ -18,24 +18,16 @@ from dyadspark.sources.tables import catalog_locations, require_keys
 
 SELECTION_COLUMNS = ["group_key", "group_rank", "member_rank", "file_id"]
 
-# Above this many rows a "first n" or sample is ranked with a distributed sort instead of a
-# single-task top-n.
-TOP_N_LIMIT = 10_000
-
 _FIELDS = {"session": 2, "interaction": 3}
 _PATTERNS = {"session": ids.SESSION_KEY, "interaction": ids.INTERACTION_KEY}
 
 
-# Largest number of distinct key lengths a prefix lookup joins over one by one.
-MAX_KEY_LENGTHS = 64
-
-
 def _lines_for_keys(keys: DataFrame, catalog: DataFrame, kind: str, match: str = "exact") -> DataFrame:
     """Join distinct keys to the catalog lines they select.
 
     ``exact`` (default): the id starts with ``key + '_'``, an equi-join on the id's first two or three
     ``_``-separated fields. ``prefix``: the id merely starts with the key (``V00_S08`` selects
-    ``V00_S0809_...``), as one equi-join per distinct key length on the id's leading characters.
+    ``V00_S0809_...``), as one equi-join on all beginnings of the ids.
     """
     if match == "exact":
         n = _FIELDS[kind]
@@ -44,30 +36,19 @@ def _lines_for_keys(keys: DataFrame, catalog: DataFrame, kind: str, match: str =
             F.col("file_id").startswith(F.concat(F.col("key"), F.lit("_")))).drop("_prefix")
     if match != "prefix":
         raise ValueError("match must be 'exact' or 'prefix'")
-    lengths = [r[0] for r in keys.select(F.length("key")).distinct().limit(MAX_KEY_LENGTHS + 1).collect()]
-    if len(lengths) > MAX_KEY_LENGTHS:
-        raise ValueError(f"more than {MAX_KEY_LENGTHS} distinct key lengths")
-    out = None
-    for n in sorted(x for x in lengths if x is not None):
-        part = keys.where(F.length("key") == n).join(
-            catalog.withColumn("_prefix", F.substring("file_id", 1, n)),
-            F.col("key") == F.col("_prefix")).drop("_prefix")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        empty = [F.lit(None).cast(t).alias(c) for c, t in catalog.dtypes]
-        out = keys.select("*", *empty).where(F.lit(False))
-    return out
+    starts = F.transform(F.sequence(F.lit(0), F.length("file_id")), lambda n: F.substring(F.col("file_id"), F.lit(1), n))
+    return keys.join(catalog.withColumn("_prefix", F.explode(starts)), F.col("key") == F.col("_prefix")).drop("_prefix")
 
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str,
                 limit: int | None = None) -> DataFrame:
     """``name`` = 0-based position of each row in its group by ``order_cols``.
 
-    With a small ``limit`` only the first ``limit`` rows per group are kept, and Spark trims each group
+    With a ``limit`` only the first ``limit`` rows per group are kept, and Spark trims each group
     before the shuffle. Without one, ranks come from one distributed sort over group and order columns,
     so a group holding a large share of rows is spread over many tasks.
     """
-    if limit is not None and limit <= TOP_N_LIMIT:
+    if limit is not None:
         w = Window.partitionBy(*group_cols).orderBy(*order_cols)
         # Filtering on the row number itself lets Spark insert a per-partition group limit.
         ranked = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit)
@@ -76,8 +57,6 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], nam
     starts = ordered.groupBy(*group_cols).agg(F.min("_ord").alias("_start"))
     ranked = ordered.join(starts, group_cols).withColumn(
         name, (F.col("_ord") - F.col("_start")).cast("int")).drop("_ord", "_start")
-    if limit is not None:
-        ranked = ranked.where(F.col(name) < limit)
     return ranked
 
 
@@ -178,10 +157,6 @@ def _draw(population: DataFrame, n: int, seed: int, key_col: str, require_nonemp
     keyed = population.withColumn("_h", _draw_order(seed, key_col))
     if n <= 0:
         return keyed.where(F.lit(False)).withColumn("_draw", F.lit(0)).drop("_h")
-    if n <= TOP_N_LIMIT:
-        top = keyed.orderBy("_h", key_col).limit(n)
-        w = Window.orderBy("_h", key_col)
-        return top.withColumn("_draw", (F.row_number().over(w) - 1).cast("int")).drop("_h")
     ranked = sorted_ordinal(keyed, ["_h", key_col], "_draw")
     return ranked.where(F.col("_draw") < n).withColumn("_draw", F.col("_draw").cast("int")).drop("_h")
 

@@ -95,7 +95,8 @@ def _with_own_log(done_shards: DataFrame, log_path: str) -> DataFrame:
 def ingest_archives(filelist: DataFrame, done_shards: DataFrame, source_root: str, out_root: str,
                     label=None, split=None, batches=None, archive_list=None, extract: bool = True,
                     log_path: str | None = None) -> DataFrame:
-    """Fetch and extract the pending shards of a plan; returns one row per batch with ``ok``.
+    """Fetch and extract the pending shards of a plan; returns one row per batch with ``ok``
+    and the shards fetched, absent from the source, failed, and skipped as done before.
 
     ``log_path`` (default ``out_root/_done_shards``) receives this run's completion rows; a later run
     with the same ``log_path`` reads them back, so a restarted download skips what already finished.
@@ -105,7 +106,8 @@ def ingest_archives(filelist: DataFrame, done_shards: DataFrame, source_root: st
     done_shards = _with_own_log(done_shards, log_path)
     pending = manifest.pending_archives(plan, done_shards)
     run_id = f"run-{uuid.uuid4().hex[:12]}"
-    n = max(1, filelist.sparkSession.sparkContext.defaultParallelism)
+    # One shard per task, so a lost task repeats one download.
+    n = max(1, pending.count())
     status = pending.repartition(n).mapInPandas(
         _fetch_and_extract(source_root, out_root, extract, run_id), SHARD_STATUS)
     status.drop("run_id").write.mode("append").parquet(os.path.join(log_path, f"run_id={run_id}"))
@@ -113,10 +115,13 @@ def ingest_archives(filelist: DataFrame, done_shards: DataFrame, source_root: st
         "run_id", F.lit(run_id))
     done_before = plan.join(manifest.pending_archives(plan, done_shards),
                             ["label", "split", "batch_idx", "archive_idx"], "left_anti").select(
-        "batch_idx", F.lit(True).alias("ok"), F.lit(True).alias("skipped"))
-    fetched = this_run.select("batch_idx", "ok", F.lit(False).alias("skipped"))
+        "batch_idx", F.lit(True).alias("ok"), F.lit(True).alias("skipped"), F.lit(False).alias("absent"))
+    fetched = this_run.select("batch_idx", "ok", F.lit(False).alias("skipped"),
+                              F.coalesce(F.col("error").startswith("FileNotFoundError"), F.lit(False)).alias("absent"))
     per_batch = done_before.unionByName(fetched).groupBy("batch_idx").agg(
         F.bool_and("ok").alias("ok"),
-        F.count_if(~F.col("skipped")).alias("n_fetched"),
+        F.count_if(~F.col("skipped") & F.col("ok")).alias("n_fetched"),
+        F.count_if(F.col("absent")).alias("n_absent"),
+        F.count_if(~F.col("ok") & ~F.col("absent")).alias("n_failed"),
         F.count_if(F.col("skipped")).alias("n_skipped"))
     return per_batch

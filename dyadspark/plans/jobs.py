@@ -500,12 +500,13 @@ def stream_local_pairs(spark, data_dir, out_root=None):
     return local_pairs.stream_local_pairs(spark, data_dir, table, checkpoint, "local_files.parquet")
 
 
-def cohort_subset(spark, data_dir, out_root, keys_from="complete", table_format="parquet"):
+def cohort_subset(spark, data_dir, out_root=None, keys_from="complete", table_format="parquet"):
     """The curation run end to end: the interaction table, the cohort report and the session keys.
 
     Writes ``interactions`` (sorted), ``report`` (one JSON text) and ``session_keys`` (one JSON
     array) under ``out_root`` and returns the funnel row.
     """
+    out_root = out_root or ingest.default_output_root(spark, "cohort_subset")
     table = _interaction_table(spark, data_dir)
     curation.write_interaction_table(table, f"{out_root.rstrip('/')}/interactions", table_format)
     stored = spark.read.format(table_format).load(f"{out_root.rstrip('/')}/interactions") \

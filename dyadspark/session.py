@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast choice, partition coalescing and
-# skew-join splitting), UTC timestamps, and Arrow batches bounded by bytes for the audio stages.
+# skew-join splitting), UTC timestamps, JSON objects that
+# repeat a key, and Arrow batches bounded by bytes for the audio stages.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.ui.enabled": "false",
 }

@@ -24,9 +24,15 @@ COPY_STATUS_SCHEMA = "source string, path string, ok boolean, absent boolean, by
 
 
 def local_path(uri: str) -> str:
-    """A ``file://`` URI or plain path as a local path."""
-    if uri.startswith("file://"):
+    """A ``file:`` URI or plain path as a path on storage mounted on every machine.
+
+    Other schemes fail: these writers need a mounted folder.
+    """
+    scheme = urllib.parse.urlparse(uri).scheme
+    if scheme == "file":
         return urllib.parse.unquote(urllib.parse.urlparse(uri).path)
+    if scheme and "://" in uri:
+        raise ValueError(f"files can only be written to mounted storage, not to {scheme}://")
     return uri
 
 

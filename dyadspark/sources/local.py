@@ -18,8 +18,6 @@ from dyadspark.functions import ids, tensors
 DEFAULT_ROOT = "/mnt/corpus/local"
 LAYOUT = (r"^(.*/[^/]+/[^/]+/[0-9]+/[0-9]+)/(V[0-9]+_S[0-9]+_I[0-9]+_P[0-9]+)\.(wav|mp4|json|npz)$")
 KINDS = ["wav", "mp4", "json", "npz"]
-# Largest number of distinct recording id lengths the local-file match joins over one by one.
-MAX_ID_LENGTHS = 64
 
 
 def list_folder(spark: SparkSession, root: str, with_content: bool = False) -> DataFrame:
@@ -52,19 +50,9 @@ def match_local_files(filelist: DataFrame, local_files: DataFrame, root: str = D
         .alias("folder"))
     listing = local_files.select("path", _parent(F.col("path")).alias("folder"),
                                  _name(F.col("path")).alias("_name"))
-    # Equi-join on (folder, name prefix of the id's length), one join per distinct id length, so no
-    # folder pairs every id with every file. Id lengths are few; their number is checked.
-    lengths = [r[0] for r in located.select(F.length("file_id")).distinct().limit(MAX_ID_LENGTHS + 1).collect()]
-    if len(lengths) > MAX_ID_LENGTHS:
-        raise ValueError(f"more than {MAX_ID_LENGTHS} distinct recording id lengths")
-    hits = None
-    for n in sorted(x for x in lengths if x is not None):
-        ids_n = located.where(F.length("file_id") == n)
-        files_n = listing.withColumn("file_id", F.substring("_name", 1, n))
-        part = ids_n.join(files_n, ["folder", "file_id"])
-        hits = part if hits is None else hits.unionByName(part)
-    if hits is None:
-        hits = located.join(listing, "folder").where(F.lit(False))
+    # Every beginning of a file name, joined on (folder, beginning): no folder pairs each id with each file.
+    starts = F.transform(F.sequence(F.lit(0), F.length("_name")), lambda n: F.substring(F.col("_name"), F.lit(1), n))
+    hits = located.join(listing.withColumn("file_id", F.explode(starts)), ["folder", "file_id"])
     found = hits.select("file_id", "folder", "path", F.lit(True).alias("found"))
     missing = located.join(hits.select("file_id").distinct(), "file_id", "left_anti").select(
         "file_id", "folder", F.lit(None).cast("string").alias("path"), F.lit(False).alias("found"))

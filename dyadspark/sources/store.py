@@ -26,7 +26,7 @@ def scan_timed_metadata(metadata_docs: DataFrame) -> DataFrame:
         F.regexp_extract("object_key", TIMED_KEY, 1).alias("kind"),
         jsontext.jsonl_lines("body").alias("_lines"))
     lines = docs.select("file_id", "kind", F.posexplode("_lines").alias("line_no", "_line"))
-    v = F.try_parse_json(F.col("_line"))
+    v = jsontext.json_value("_line")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     start = F.try_variant_get(v, "$.start", "double")
     end = F.try_variant_get(v, "$.end", "double")

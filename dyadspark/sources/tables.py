@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dyadspark.functions import ids
+from dyadspark.functions import ids, jsontext
 from dyadspark.functions.ordinals import scan_ordinal
 
 CATALOG_SCHEMA = T.StructType([
@@ -141,7 +141,7 @@ def scan_key_list(key_lists: DataFrame, list_name: str, validate: bool = True) -
     """
     chosen = key_lists.where(F.col("list_name") == F.lit(list_name))
     text = F.col("keys_json")
-    kind = F.expr("schema_of_variant(try_parse_json(keys_json))")
+    kind = F.call_function("schema_of_variant", jsontext.json_value("keys_json"))
     parsed = F.from_json(text, "array<string>")
     ok = (kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
           & F.forall(parsed, lambda x: x.isNotNull()))

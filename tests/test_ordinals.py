@@ -26,8 +26,9 @@ def test_rank_within_a_hot_key(spark):
     assert hot_ranks == [(i, i) for i in range(3000)]
     per_key = ranked.groupBy("g").agg(F.max("rank").alias("m"), F.count("*").alias("n")).collect()
     assert all(r.m == r.n - 1 for r in per_key)
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+    # the hot key's rows are sorted by several tasks, each of which stores a file
+    files = sorted_ordinal(df, ["g", "o"], "n", num_partitions=6).inputFiles()
+    assert spark.read.parquet(*files).where("g = 'hot'").select(F.input_file_name()).distinct().count() > 1
 
 
 def test_first_n_per_group_trims_before_the_shuffle(spark):
@@ -47,3 +48,26 @@ def test_scan_ordinal_of_a_single_file_uses_file_order(spark, scratch):
     df = spark.read.parquet(os.path.join(path, files[0]))
     rows = scan_ordinal(df, "n").collect()
     assert [(r.n, r.v) for r in rows] == [(i, 99 - i) for i in range(100)]
+
+
+def test_numbers_stay_exact_on_many_wide_rows(spark):
+    df = spark.range(0, 300_000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("g"), F.col("id").alias("o"),
+        F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("text"))
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            r = sorted_ordinal(df, ["g", "o"], "r").agg(F.count_distinct("r").alias("n"), F.min("r").alias("a"), F.max("r").alias("z")).first()
+            hot = rank_within(df, ["g"], ["o"], "k").where("g = 0").agg(
+                F.count_distinct("k").alias("n"), F.max("k").alias("z"), F.count_if(F.col("k") != F.col("o") / 3).alias("bad")).first()
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        assert (r.n, r.a, r.z) == (300_000, 0, 299_999)
+        assert (hot.n, hot.z, hot.bad) == (100_000, 99_999, 0)
+
+
+def test_scan_ordinal_follows_file_order_over_several_files(spark, scratch):
+    path = f"{scratch}/many.parquet"
+    spark.range(0, 50_000, numPartitions=3).write.parquet(path)
+    wrong = scan_ordinal(spark.read.parquet(path), "n").where("n <> id").count()
+    assert wrong == 0
