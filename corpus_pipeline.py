@@ -8,25 +8,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyadspark.llm import packing, quality, simhash, toxicity
 from dyadspark.llm.staging import stage
 
 
+def _with_text_apart(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``text`` and all other columns as ``_row``, where their names clash with none; and the way back."""
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    return docs.select("text", others.alias("_row")), [F.col("text" if c == "text" else f"_row.`{c}`") for c in docs.columns]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose perplexity a model of trusted text accepts."""
     fitted = quality.fit(quality.trusted_documents(spark, data_dir))
-    rows = docs.select("text", "lang", F.struct("*").alias("_row"))
-    return quality.judge(rows, fitted, ["_row"]).where("accepted").select("_row.*")
+    rows, columns = _with_text_apart(docs)
+    return quality.judge(rows, fitted, ["text", "_row"], lang_col="_row.lang").where("accepted").select(columns)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier chain does not find toxic."""
-    rows = docs.select("text", F.struct("*").alias("_row"))
-    found = toxicity.classify(rows, toxicity.labelled_chain(spark, data_dir), "_row")
-    return found.where(F.col("toxic") < toxicity.THRESHOLD).select("_row.*")
+    rows, columns = _with_text_apart(docs)
+    found = toxicity.classify(rows, toxicity.labelled_chain(spark, data_dir), ["text", "_row"])
+    return found.where(F.col("toxic") < toxicity.THRESHOLD).select(columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

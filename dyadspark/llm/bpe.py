@@ -27,6 +27,7 @@ WORD_END = "</w>"
 MAX_CACHED_WORDS = 400_000
 MAX_CACHED_PAIRS = 500_000
 ROWS_PER_STEP = 4000
+BYTES_PER_STEP = 4 << 20
 
 # What the vocabulary's pre-tokenizer splits words into.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -230,11 +231,12 @@ def share_vocabulary(df: DataFrame, path: str):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def steps(batches: Iterator[pa.RecordBatch], rows: int = ROWS_PER_STEP) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``."""
+def steps(batches: Iterator[pa.RecordBatch], rows: int = ROWS_PER_STEP, size: int = BYTES_PER_STEP) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, fewer where they would exceed about ``size`` bytes."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        n = max(1, min(rows, size * batch.num_rows // max(batch.nbytes, 1)))
+        for at in range(0, batch.num_rows, n):
+            yield batch.slice(at, n)
 
 
 def lists(flat: np.ndarray, ends: np.ndarray) -> pa.ListArray:

@@ -37,6 +37,7 @@ WARM_WINDOWS = 6000
 WARM_PASSES = 15
 PASSES = 3
 BLOCK_ROWS = 5000
+BLOCK_BYTES = 16 << 20
 
 
 def word_key(word: bytes) -> int:
@@ -50,7 +51,7 @@ def number_words(df: DataFrame, id_col: str, text_col: str, held_col: str) -> Da
     kind = df.schema[id_col].dataType.simpleString()
 
     def run(batches):
-        for b in steps(batches, BLOCK_ROWS):
+        for b in steps(batches, BLOCK_ROWS, BLOCK_BYTES):
             text = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(b.column(1), "").cast(pa.large_string())))
             split = pc.ascii_split_whitespace(text)
             coded = split.flatten().dictionary_encode()

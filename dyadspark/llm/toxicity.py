@@ -10,6 +10,7 @@ category have it far more often than others. Stems catch inflected and compounde
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,12 +29,13 @@ MIN_DOCS = 4
 MIN_RATIO = 20.0
 MAX_EVIDENCE = 50_000
 THRESHOLD = 0.5
+ROWS_PER_STEP = 1000
 
 _LETTERS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 _MARKS = bytes(c for c in range(256) if c < 128 and not chr(c).isalnum() and c not in b" \t\n\r\x0b\x0c.,;:'\"()-")
 
 
-def text_terms(text: str | None) -> tuple[set[int], list[float]]:
+def text_terms(text: str | None) -> tuple[np.ndarray, list[float]]:
     """Hashes of a whole text's distinct words and stems, and measures of how it is written."""
     data = (text or "").encode()
     raw = data.split()
@@ -46,7 +48,7 @@ def text_terms(text: str | None) -> tuple[set[int], list[float]]:
     again = sum(a == b for a, b in zip(raw, raw[1:], strict=False)) / total
     marks = (len(data) - len(data.translate(None, _MARKS))) / total
     upper = sum(w.isupper() and len(w) > 1 for w in raw) / total
-    return terms, [min(again, 1.0) * 4, min(marks, 2.0), upper * 4]
+    return np.fromiter(terms, np.int64, len(terms)), [min(again, 1.0) * 4, min(marks, 2.0), upper * 4]
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ def _evidence(counts: list, folds: int, category: int, rows: np.ndarray, positiv
 def _columns(batch: pa.RecordBatch, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found = [text_terms(t) for t in batch.column(at).to_pylist()]
     ends = np.concatenate([[0], np.cumsum([len(t) for t, _ in found], dtype=np.int64)])
-    terms = np.fromiter((x for t, _ in found for x in t), np.int64, int(ends[-1]))
+    terms = np.concatenate([np.empty(0, np.int64), *(t for t, _ in found)])
     return terms, ends, np.array([s for _, s in found], float).reshape(-1, 3)
 
 
@@ -139,7 +141,7 @@ def train_chain(labelled: DataFrame, categories: list[str], text_col: str = "tex
         return [Link(c, np.empty(0, np.int64), np.empty(0), np.array([-30.0, *[0.0] * (5 + i)])) for i, c in enumerate(categories)]
 
     def terms(batches):
-        for b in steps(batches):
+        for b in steps(batches, ROWS_PER_STEP):
             flat, ends, _ = _columns(b, 0)
             row = np.repeat(np.arange(b.num_rows), np.diff(ends))
             yield pa.RecordBatch.from_arrays(
@@ -155,7 +157,7 @@ def train_chain(labelled: DataFrame, categories: list[str], text_col: str = "tex
                for f in [*range(FOLDS), None]] for i, c in enumerate(names)]
 
     def measure(batches):
-        for b in steps(batches):
+        for b in steps(batches, ROWS_PER_STEP):
             flat, ends, style = _columns(b, 0)
             fold = b.column(1).to_numpy()
             out = []
@@ -194,24 +196,26 @@ def _telling(names: list[str], n: np.ndarray, size: dict):
     return keep
 
 
-def classify(df: DataFrame, chain: list[Link], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and one probability column per category, one row per input row.
+def classify(df: DataFrame, chain: list[Link], keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` and one probability column per category, one row per input row.
 
     Null counts as an empty text. Repeated rows and null ids are kept; other columns are not read.
     """
     shared = df.sparkSession.sparkContext.broadcast(chain)
     names = [link.category for link in chain]
-    schema = T.StructType([df.schema[id_col], *(T.StructField(c, T.DoubleType()) for c in names)])
+    read = list(dict.fromkeys([text_col, *keep]))
+    schema = T.StructType([*(df.schema[c] for c in keep), *(T.StructField(c, T.DoubleType()) for c in names)])
 
     def run(batches):
-        for b in steps(batches):
-            flat, ends, style = _columns(b, 1)
+        for b in steps(batches, ROWS_PER_STEP):
+            flat, ends, style = _columns(b, 0)
             found = np.empty((b.num_rows, 0))
             for link in shared.value:
                 found = np.column_stack([found, link.probability(link.features(flat, ends, style, found))])
-            yield pa.RecordBatch.from_arrays([b.column(0), *(pa.array(found[:, i].copy()) for i in range(len(names)))], [id_col, *names])
+            yield pa.RecordBatch.from_arrays([*(b.column(read.index(c)) for c in keep), *(pa.array(found[:, i].copy()) for i in range(len(names)))],
+                                             [*keep, *names])
 
-    return df.select(id_col, text_col).mapInArrow(run, schema)
+    return df.select(*read).mapInArrow(run, schema)
 
 
 def labelled_chain(spark, data_dir: str) -> list[Link]:
