@@ -248,9 +248,10 @@ def keep_one(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     Rows that repeat an id are one document, of which one row stays. Rows with a null id all stay.
     """
     found = stage(near_duplicates(df, id_col, text_col), "duplicate_groups")
-    gone = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    # Stored ids have a known size: while they are few, Spark sends them to the texts, not the texts to them.
+    gone = stage(found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "duplicate_ids")
     kept = df.join(gone, id_col, "left_anti").select(df.columns)
-    repeated = found.groupBy(id_col).count().where((F.col("count") > 1) & F.col(id_col).isNotNull()).select(id_col)
+    repeated = stage(found.groupBy(id_col).count().where((F.col("count") > 1) & F.col(id_col).isNotNull()).select(id_col), "repeated_ids")
     if not repeated.take(1):
         return kept
     return kept.join(repeated, id_col, "left_anti").select(df.columns).unionByName(
