@@ -22,6 +22,7 @@ from dyadspark.llm.bpe import steps
 from dyadspark.llm.staging import stage
 
 MIN_PAGES = 8
+MAX_SENT_BYTES = 32 << 20
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -186,6 +187,17 @@ def align(shape: str, reference: str) -> tuple[int, ...]:
     return tuple(found)
 
 
+def _with_hosts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``pages`` with the row of their host.
+
+    While the stored table ``hosts`` is small it goes to the pages, so texts stay where they are and a
+    host with many pages is no burden. Beyond that the rows meet by host.
+    """
+    row = sum((F.coalesce(F.length(c) if kind == "string" else 4 * F.size(c), F.lit(0)) for c, kind in hosts.dtypes), F.lit(64))
+    size = hosts.agg(F.sum(row)).first()[0] or 0
+    return pages.join(F.broadcast(hosts) if size <= MAX_SENT_BYTES else hosts, "host")
+
+
 def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(id_col, url_col, text)``, one row per input row; ``text`` is empty where none is found.
 
@@ -207,7 +219,7 @@ def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                   .mapInArrow(parse, f"id {id_type}, url {url_type}, shape string, blocks array<string>")
                   .withColumn("host", host), "page_blocks")
     shapes = pages.groupBy("host", "shape").count()
-    reference = shapes.groupBy("host").agg(F.max_by("shape", F.struct("count", "shape")).alias("reference"))
+    reference = stage(shapes.groupBy("host").agg(F.max_by("shape", F.struct("count", "shape")).alias("reference")), "host_trees")
 
     def slots(batches) -> Iterator[pa.RecordBatch]:
         for b in steps(batches):
@@ -223,14 +235,14 @@ def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                                               pa.array(texts, pa.int64()), pa.array(whole, pa.int64())],
                                              ["host", "slot", "text", "page"])
 
-    hashed = pages.join(reference, "host").select(
+    hashed = _with_hosts(pages, reference).select(
         "host", "shape", "reference", F.transform("blocks", lambda t: F.xxhash64(t)).alias("blocks"), F.xxhash64("blocks").alias("page"))
     constant = (hashed.mapInArrow(slots, "host string, slot int, text long, page long")
                 .groupBy("host", "slot").agg(F.min("text").alias("low"), F.max("text").alias("high"),
                                              F.approx_count_distinct("page").alias("pages"))
                 .where((F.col("low") == F.col("high")) & (F.col("pages") >= MIN_PAGES))
                 .groupBy("host").agg(F.collect_list("slot").alias("template")))
-    wrappers = reference.join(constant, "host", "left")
+    wrappers = stage(reference.join(constant, "host", "left"), "wrappers")
 
     def content(batches) -> Iterator[pa.RecordBatch]:
         for b in steps(batches):
@@ -242,7 +254,7 @@ def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                 texts.append(" ".join(blocks))
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
-    return (pages.join(wrappers, "host").select("id", "url", "shape", "blocks", "reference", "template")
+    return (_with_hosts(pages, wrappers).select("id", "url", "shape", "blocks", "reference", "template")
             .mapInArrow(content, f"`{id_col}` {id_type}, `{url_col}` {url_type}, text string"))
 
 
