@@ -217,7 +217,7 @@ def decoder(vocabulary) -> tuple[Tokenizer, np.ndarray]:
     text = vocabulary.value
     key = hash(text)
     if key not in _DECODERS:
-        library = Tokenizer.from_str(text)
+        library = _LOADED[key].library if key in _LOADED else Tokenizer.from_str(text)
         tokens = library.get_vocab()
         words = np.full(max(tokens.values()) + 1, "", object)
         words[list(tokens.values())] = list(tokens)
@@ -225,6 +225,15 @@ def decoder(vocabulary) -> tuple[Tokenizer, np.ndarray]:
     return _DECODERS[key]
 
 
+def decode(vocabulary, flat: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The text of each stretch of ids, special tokens included."""
+    library, words = decoder(vocabulary)
+    bounds = zip(ends[:-1], ends[1:], strict=True)
+    if library.decoder is None:  # the library then joins tokens by spaces
+        return pa.array([" ".join(words[flat[a:z]].tolist()) for a, z in bounds], pa.string())
+    return pa.array([library.decode(flat[a:z].tolist(), skip_special_tokens=False) for a, z in bounds], pa.string())
+
+
 def share_vocabulary(df: DataFrame, path: str):
     """The vocabulary file's text (a few MB), sent to every executor once."""
     with open(path, encoding="utf-8") as f:
@@ -270,26 +279,36 @@ def decode_ids(df: DataFrame, vocabulary_path: str, id_col: str = "doc_id") -> D
     shared = share_vocabulary(df, vocabulary_path)
 
     def run(batches):
-        library, words = decoder(shared)
         for b in steps(batches, ROWS_PER_STEP // 4):
             ids = b.column(1).fill_null(pa.scalar([], b.column(1).type))
             ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-            flat = ids.flatten().to_numpy()
-            if library.decoder is None:  # the library then joins tokens by spaces
-                texts = [" ".join(words[flat[a:z]].tolist()) for a, z in zip(ends[:-1], ends[1:], strict=True)]
-            else:
-                texts = [library.decode(flat[a:z].tolist(), skip_special_tokens=False) for a, z in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([b.column(0), ids, pa.array(texts, pa.string())], [id_col, "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([b.column(0), ids, decode(shared, ids.flatten().to_numpy(), ends)], [id_col, "ids", "decoded"])
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, decoded string")
 
 
+def round_trip(df: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, ids, decoded)``: every whole text encoded, and decoded again by the same Python worker.
+
+    The rows are those of ``decode_ids`` over ``encode_documents``, for half the workers and their memory.
+    """
+    shared = share_vocabulary(df, vocabulary_path)
+
+    def run(batches):
+        enc = encoder(shared)
+        for b in steps(batches, ROWS_PER_STEP // 2):
+            ids, ends = enc.encode(b.column(1))
+            yield pa.RecordBatch.from_arrays([b.column(0), lists(ids, ends), decode(shared, ids, ends)], [id_col, "ids", "decoded"])
+
+    kind = df.schema[id_col].dataType.simpleString()
+    return df.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, decoded string")
+
+
 def encoding_digests(spark, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Digests of every document's encoding and of what it decodes to."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
-    return decode_ids(encoded, path).select(
+    return round_trip(spark.read.parquet(f"{data_dir}/documents.parquet"), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

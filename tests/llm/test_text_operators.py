@@ -46,7 +46,9 @@ def test_encoding_equals_the_library_and_decodes(docs, spark):
         wanted = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == wanted
         assert r.decoded == library.decode(wanted, skip_special_tokens=False)
+    assert sorted(bpe.round_trip(docs, VOCABULARY).collect(), key=str) == sorted(found, key=str)
     assert bpe.decode_ids(bpe.encode_documents(docs.limit(0), VOCABULARY), VOCABULARY).count() == 0
+    assert bpe.round_trip(docs.limit(0), VOCABULARY).count() == 0
 
 
 def test_packing_places_every_token_once(docs):
