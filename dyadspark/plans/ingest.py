@@ -10,6 +10,7 @@ tables are written to ``out_root`` and read back, so later actions never repeat
 from __future__ import annotations
 
 import uuid
+import warnings
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,17 @@ def persist_status(df: DataFrame, out_root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _report_failures(written: DataFrame, what: str, fatal: bool = False) -> None:
+    """Warn of files that a status table says were not written, or fail the job."""
+    failed = written.where("NOT ok").agg(F.count("*").alias("n"), F.first("error").alias("error")).first()
+    if not failed["n"]:
+        return
+    message = f"{failed['n']} {what} were not written; the first error: {failed['error']}"
+    if fatal:
+        raise OSError(message)
+    warnings.warn(message, stacklevel=3)
+
+
 def copy_media(status: DataFrame, source_root: str, out_root: str) -> DataFrame:
     """Copy listed audio and video objects into ``out_root/<local_dir>/<file_id>.<ext>``."""
     media = status.where(F.col("asset_group").isin(manifest.MEDIA_GROUPS) & (F.col("status") == "ok"))
@@ -99,7 +111,7 @@ def bundle_documents(entries: DataFrame) -> DataFrame:
 def write_json_bundles(entries: DataFrame, located: DataFrame, out_root: str) -> DataFrame:
     """Write ``<file_id>.json`` into each recording's folder, replacing an older bundle.
 
-    Returns ``file_id, path, bundle_keys`` for the files written.
+    A bundle that cannot be written fails the job, after all others were tried. Returns ``file_id, path, bundle_keys`` for the files written.
     """
     docs = bundle_documents(entries).join(located, "file_id")
     todo = docs.select("file_id", "bundle_keys",
@@ -108,6 +120,7 @@ def write_json_bundles(entries: DataFrame, located: DataFrame, out_root: str) ->
     written = persist_status(
         todo.join(files.write_files(todo.select("path", "data")), "path")
         .select("file_id", "path", "bundle_keys", "ok", "error"), out_root, "json_bundles")
+    _report_failures(written, "JSON bundles", fatal=True)
     return written.where("ok").select("file_id", "path", "bundle_keys")
 
 
@@ -151,6 +164,7 @@ def write_feature_bundles(objects: DataFrame, located: DataFrame, source_root: s
     n = max(1, objects.sparkSession.sparkContext.defaultParallelism)
     written = persist_status(todo.repartition(n).mapInPandas(_write_npz_batches, _NPZ_SCHEMA),
                               out_root, "feature_bundles")
+    _report_failures(written, "feature bundles")
     return written.where("ok").select("file_id", "path", "members")
 
 
@@ -198,7 +212,9 @@ def ingest_recordings(selection: DataFrame, filelist: DataFrame, registry: DataF
                                       groups=groups)
     write_json_bundles(entries, located, out_root).count()
     if source_root:
-        copy_media(status, source_root, out_root).count()
+        copies = persist_status(copy_media(status, source_root, out_root).select("file_id", "ordinal", "ok", "absent", "error"),
+                                out_root, "copies")
+        _report_failures(copies.where("NOT absent"), "audio or video files")
         if groups is None or set(manifest.resolve_groups(groups, manifest.registry_entries(registry))) \
                 & set(manifest.TENSOR_GROUPS):
             _, objects = manifest.tensor_objects(requested, filelist, registry, remote_objects, groups)

@@ -401,7 +401,7 @@ def channel_map(spark, data_dir, order="file_id", out_path=None, write=True):
     """Channels of each local pair; with ``write`` also ``channel_map.csv`` sorted by key."""
     cmap = audio.channel_map(discover_pairs(spark, data_dir), order)
     if write:
-        audio.write_channel_map(cmap, _out(spark, "channel_map", out_path))
+        audio.write_channel_map(cmap, _out(spark, "channel_map", out_path).rstrip("/") + "/channel_map.csv")
     return cmap.select(*audio.CHANNEL_MAP_COLUMNS)
 
 

@@ -34,7 +34,8 @@ def _sides(cmap: DataFrame, contents: DataFrame | None, extra: list[str]) -> Dat
         F.struct(F.lit(1).alias("channel"), F.col("channel_1_path").alias("path")))).alias("_s")
     ).select("interaction_key", *extra, "_s.channel", "_s.path")
     if contents is not None:
-        sides = sides.join(contents.select("path", "content"), "path", "left")
+        # Only WAV contents can match; the rest of the folder stays out of the shuffle.
+        sides = sides.join(contents.where(F.col("path").endswith(".wav")).select("path", "content"), "path", "left")
     return sides
 
 
@@ -136,5 +137,5 @@ def preprocess_pairs(local_files: DataFrame, out_root: str, from_table: bool = T
     status_path = os.path.join(out_root, "status")
     status.write.mode("errorifexists").parquet(status_path)
     written = status.sparkSession.read.parquet(status_path)
-    audio.write_channel_map(written.where(F.col("status") == "ok"), os.path.join(out_root, "channel_map"))
+    audio.write_channel_map(written.where(F.col("status") == "ok"), os.path.join(out_root, "channel_map.csv"))
     return written

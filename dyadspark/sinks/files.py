@@ -14,7 +14,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,6 +38,11 @@ def local_path(uri: str) -> str:
 
 def atomic_write(path: str, data: bytes) -> int:
     """Write bytes to ``path`` through a temporary file in the same folder; returns the size."""
+    return atomic_write_parts(path, [data])
+
+
+def atomic_write_parts(path: str, parts: Iterable[bytes]) -> int:
+    """``atomic_write`` for content that arrives in parts."""
     target = local_path(path)
     folder = os.path.dirname(target)
     if folder:
@@ -45,12 +50,12 @@ def atomic_write(path: str, data: bytes) -> int:
     tmp = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.tmp")
     try:
         with open(tmp, "wb") as fh:
-            fh.write(data)
+            size = sum(fh.write(part) for part in parts)
         os.replace(tmp, target)
     finally:
         if os.path.exists(tmp):
             os.remove(tmp)
-    return len(data)
+    return size
 
 
 def _write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -26,7 +26,9 @@ def scan_timed_metadata(metadata_docs: DataFrame) -> DataFrame:
         F.regexp_extract("object_key", TIMED_KEY, 1).alias("kind"),
         jsontext.jsonl_lines("body").alias("_lines"))
     lines = docs.select("file_id", "kind", F.posexplode("_lines").alias("line_no", "_line"))
-    v = jsontext.json_value("_line")
+    # The parsed value is a column of its own, so that Spark parses each line once for all fields.
+    lines = lines.withColumn("_value", jsontext.json_value("_line"))
+    v = F.col("_value")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     start = F.try_variant_get(v, "$.start", "double")
     end = F.try_variant_get(v, "$.end", "double")

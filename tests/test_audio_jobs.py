@@ -120,7 +120,8 @@ def test_preprocess_writes_good_pairs_only(spark, listing, scratch):
     assert not os.path.exists(os.path.join(scratch, "wavs", "V00_S0001_I00000003.wav"))
     with open(os.path.join(scratch, "vad", "V00_S0001_I00000001.json")) as fh:
         assert json.load(fh) == [[[0.5, 1.0], [0.2, 0.9]], []]
-    cmap = spark.read.option("header", True).csv(os.path.join(scratch, "channel_map")).collect()
+    cmap = spark.read.option("header", True).csv(os.path.join(scratch, "channel_map.csv")).collect()
+    assert os.path.isfile(os.path.join(scratch, "channel_map.csv"))
     assert [r.interaction_key for r in cmap] == ["V00_S0001_I00000001"]
     skipped = spark.read.parquet(os.path.join(scratch, "skipped")).collect()
     assert {r.interaction_key for r in skipped} == {"V00_S0001_I00000004", "V00_S0001_I00000005",

@@ -203,3 +203,15 @@ def test_frame_view(spark, scratch):
     rows = {(r.tensor, r.frame): r.values for r in scan_feature_frames(df).collect()}
     assert rows[("smplh:body_pose", 2)] == [8.0, 9.0, 10.0, 11.0]
     assert rows[("smplh:is_valid", 1)] == [0.0]
+
+
+def test_bundles_that_cannot_be_written_fail_the_job(spark, scratch):
+    blocked = os.path.join(scratch, "out")
+    os.makedirs(blocked)
+    with open(os.path.join(blocked, "improvised"), "w") as f:
+        f.write("a file where the folder should be")
+    entries = spark.createDataFrame([("V00_S0001_I00000001_P0001", "id", '"x"')], "file_id string, bundle_key string, value_json string")
+    located = spark.createDataFrame([("V00_S0001_I00000001_P0001", "improvised", "dev", 0, 0)],
+                                    "file_id string, label string, split string, batch_idx int, archive_idx int")
+    with pytest.raises(OSError, match="1 JSON bundles were not written"):
+        ingest.write_json_bundles(entries, located, blocked)
