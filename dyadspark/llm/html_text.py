@@ -29,27 +29,52 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 ASIDE = frozenset("head nav header footer aside form menu button select dialog object".split()) | RAW
-#: Words of class, id and role names that mark parts around the article.
+#: Class, id and role names that mark parts around the article, also as the first or last word of a longer name.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "consent footer masthead menu nav navbar navigation newsletter notice popup promo related search "
                         "share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Words of names that tell how a page is laid out around such a part, as in "has-sidebar" or "menu-open".
+LAYOUT_WORDS = frozenset("closed collapsed free has hide is layout no non not open show with without".split())
 #: Elements that an opening block of the given kind ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s"'>]+))?""")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _SPACE = re.compile(r"[\s ]+")
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
+def _names_aside(name: str) -> bool:
+    """Whether one class, id or role name marks a part around the article."""
+    words = re.findall(r"[a-z0-9]+", name)
+    if not words or not LAYOUT_WORDS.isdisjoint(words):
+        return False
+    # Page builders call any block a widget, so that word counts only in front.
+    return words[0] in ASIDE_NAMES or words[-1] in ASIDE_NAMES - {"widget"}
+
+
+def _is_hidden(attributes: dict[str, str], classes: list[str]) -> bool:
+    """Whether an element is not shown; a class like "md:block" shows a hidden one on wider screens."""
+    return (attributes.get("hidden", "until-found").lower() != "until-found" or attributes.get("aria-hidden", "").lower() == "true"
+            or bool(_NO_DISPLAY.search(attributes.get("style", ""))) or "visually-hidden" in classes
+            or "hidden" in classes and not any(":" in c for c in classes))
+
+
+@lru_cache(maxsize=4096)
+def _is_aside(tag: str, written: str) -> bool:
     if tag in ASIDE:
         return True
-    if not attributes or attributes.isspace():
+    if tag in ("html", "body") or not written or written.isspace():
         return False
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", m[1].lower())}
-    return bool(names & ASIDE_NAMES) or bool(_HIDDEN.search(attributes))
+    attributes: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(written):
+        attributes.setdefault(m[1].lower(), (m[2] or "").strip("\"'").strip())
+    classes = attributes.get("class", "").lower().split()
+    if _is_hidden(attributes, classes):
+        return True
+    names = [*classes, *(w for a in ("id", "role") for w in attributes.get(a, "").lower().split())]
+    return tag not in ("main", "article") and any(map(_names_aside, names))
 
 
 def page_blocks(page: str | None) -> tuple[str, list[str]]:
@@ -97,6 +122,8 @@ def page_blocks(page: str | None) -> tuple[str, list[str]]:
         if found[2] is None:
             continue
         name, closing = found[2].lower(), bool(found[1])
+        if name == "svg" and found[3].endswith("/"):
+            continue
         if name in RAW and not closing:
             ending = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = ending.end() if ending else end

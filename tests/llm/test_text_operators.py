@@ -142,6 +142,18 @@ def test_page_text_without_template_and_menus(spark):
     assert found[90] == "" and found[91] == "only text"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<body class="has-sidebar"><div class="content no-sidebar">kept</div></body>', "kept"),
+    ('<div style="overflow:hidden">one</div><div class="overflow-hidden">two</div><p aria-hidden="false">three</p>', "one two three"),
+    ('<article class="related"><p data-note="hidden">kept</p></article><div class="hidden md:block">too</div>', "kept too"),
+    ('<p>before</p><svg class="icon"/><p>after</p><svg><text>drawn</text></svg>', "before after"),
+    ('<p hidden>a</p><p aria-hidden=true>b</p><p style="color:red; display: none">c</p><p class="hidden">d</p><p>kept</p>', "kept"),
+    ('<div class="site-footer">a</div><div id="sidebar-left">b</div><div class="box ad">c</div><div role=navigation>d</div>kept', "kept"),
+])
+def test_only_parts_around_the_article_are_left_out(page, text):
+    assert " ".join(html_text.page_blocks(page)[1]) == text
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(400, 8)).astype(np.float32)
