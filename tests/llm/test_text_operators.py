@@ -202,6 +202,21 @@ def test_forward_recursion_sums_over_all_state_paths():
         assert math.isclose(score, math.log10(total), rel_tol=1e-9)
 
 
+def test_quality_rejects_unknown_words_that_look_ordinary(spark):
+    # Made-up texts: the good ones mix common words with rare ones, the junk is random letters.
+    def letters() -> str:
+        return "".join(DRAW.choice("abcdefghijklmnop") for _ in range(7))
+
+    rare = [letters() for _ in range(3000)]
+    good = [" ".join(DRAW.choice(["the", "of", "river", "old"]) if DRAW.random() < 0.4 else rare[int(3000 * DRAW.random() ** 2)]
+                     for _ in range(80)) for _ in range(400)]
+    junk = [" ".join(letters() for _ in range(80)) for _ in range(40)]
+    fitted = quality.fit(spark.createDataFrame([(t, "en") for t in good[:350]], "text string, lang string"))
+    new = spark.createDataFrame([(i, t, "en") for i, t in enumerate(good[350:] + junk)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.accepted for r in quality.judge(new, fitted, ["doc_id"]).collect()}
+    assert all(found[i] for i in range(50)) and not any(found[i] for i in range(50, 90))
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     # Made-up labelled texts: "grumf..." words are toxic, strings of marks are junk.
     good = [" ".join(DRAW.choice(["the", "of", "river", "stone", "old", "runs"]) for _ in range(60)) + f" {i}" for i in range(200)]
