@@ -87,11 +87,12 @@ def find_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .groupBy("row", "id", "n_words", "template", "grams", "label", "base",
                       (F.col("pos") - 1 - F.col("at")).alias("diagonal"))
              .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen")))
-    # Short templates must fill their diagonal; long ones may drift from one to the next.
+    # Short templates must fill their diagonal; long ones may drift from one to the next, so neighbours vote together.
     short = F.col("grams") <= MIN_VOTES
-    kept = votes.where((F.col("template") < 0) | F.when(short, F.bit_count("seen") == F.col("grams"))
-                       .otherwise(F.bit_count("seen") >= MIN_VOTES))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
+    kept = (votes.where((F.col("template") < 0) | ~short | (F.bit_count("seen") == F.col("grams")))
+            .withColumn("_near", F.bit_count(F.bit_or("seen").over(order.rangeBetween(-DRIFT, DRIFT))))
+            .where((F.col("template") < 0) | short | (F.col("_near") >= MIN_VOTES)))
     step = F.col("diagonal") - F.lag("diagonal").over(order)
     runs = kept.withColumn("_new", F.when(step.isNull() | short | (step > DRIFT), 1).otherwise(0))
     runs = runs.withColumn("run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))

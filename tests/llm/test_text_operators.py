@@ -132,6 +132,14 @@ def test_licence_phrases_and_notices(spark):
     assert [rows[i].places for i in (3, 4, 5, 6)] == [[]] * 4 and rows[3].n_words == 0
 
 
+def test_short_notice_with_an_added_word(spark):
+    texts = ["this is free and open unencumbered software released into the public domain",
+             "this is free and good software released to all in the public domain"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    places = {r.doc_id: [(p.label, p.start, p.coverage) for p in r.places] for r in found}
+    assert places == {0: [("unlicense", 0, 0.9)], 1: []}
+
+
 def test_page_text_without_template_and_menus(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>menu {i}</a></nav><div class='ad'>buy {i}</div><article><h1>Head {i}</h1>"
             "<p>Read on</p><p>One &amp; <b>t{i}wo</b>\n three<br>four{i}<p>five{i}<script>var a='</p>';</script></article>"
