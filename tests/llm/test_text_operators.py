@@ -225,6 +225,11 @@ def test_quality_rejects_unknown_words_that_look_ordinary(spark):
     assert all(found[i] for i in range(50)) and not any(found[i] for i in range(50, 90))
 
 
+def test_quality_learns_from_all_of_several_thousand_texts(spark):
+    model = quality.train(spark.range(6000).selectExpr("concat('word', translate(id, '0123456789', 'abcdefghij')) AS text"))
+    assert len(model.spellings) == 6000
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     # Made-up labelled texts: "grumf..." words are toxic, strings of marks are junk.
     good = [" ".join(DRAW.choice(["the", "of", "river", "stone", "old", "runs"]) for _ in range(60)) + f" {i}" for i in range(200)]
