@@ -117,23 +117,33 @@ def _columns(batch: pa.RecordBatch, at: int) -> tuple[np.ndarray, np.ndarray, np
     return terms, ends, np.array([s for _, s in found], float).reshape(-1, 3)
 
 
+def training_rows(labelled: DataFrame, categories: list[str], text_col: str = "text", max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """About ``max_rows`` labelled rows at most: the text, the categories as ``_0, _1 ...`` and the ``_fold``.
+
+    Rows are chosen by a hash of all their columns, so copies of a text under different ids are chosen one
+    by one. Folds follow the text alone, so copies share one.
+    """
+    known = F.col(text_col).isNotNull()
+    for c in categories:
+        known = known & F.col(c).isNotNull()
+    rows = labelled.where(known).select(
+        text_col, *(F.col(c).cast("int").alias(f"_{i}") for i, c in enumerate(categories)),
+        F.pmod(F.shiftright(F.xxhash64(text_col), 20), F.lit(FOLDS)).cast("int").alias("_fold"),
+        F.xxhash64(*(F.col(f"`{c}`") for c in labelled.columns)).alias("_h"))
+    total = rows.count()
+    if total > max_rows:
+        rows = rows.where(F.pmod("_h", F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
+    return rows.drop("_h")
+
+
 def train_chain(labelled: DataFrame, categories: list[str], text_col: str = "text",
                 max_rows: int = MAX_TRAINING_ROWS) -> list[Link]:
     """The chain's models, in the order of ``categories`` (0/1 columns of ``labelled``).
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of their text. Rows where a
+    About ``max_rows`` labelled rows are used at most (see ``training_rows``). Rows where a
     category or the text is null are left out. Without labelled rows all probabilities are 0.
     """
-    known = F.lit(True)
-    for c in categories:
-        known = known & F.col(c).isNotNull()
-    order = F.xxhash64(text_col)
-    rows = labelled.where(known & F.col(text_col).isNotNull()).select(text_col, *(F.col(c).cast("int").alias(f"_{i}") for i, c in enumerate(categories)))
-    sample = rows.withColumn("_h", order)
-    total = sample.count()
-    if total > max_rows:
-        sample = sample.where(F.pmod("_h", F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
-    sample = stage(sample.withColumn("_fold", F.pmod(F.shiftright("_h", 20), F.lit(FOLDS)).cast("int")), "labelled")
+    sample = stage(training_rows(labelled, categories, text_col, max_rows), "labelled")
     names = [f"_{i}" for i in range(len(categories))]
     size = {r["_fold"]: r for r in sample.groupBy("_fold").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in names)).collect()}
     n = np.array([size[f]["n"] if f in size else 0 for f in range(FOLDS)], float)

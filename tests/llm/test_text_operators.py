@@ -230,6 +230,13 @@ def test_quality_learns_from_all_of_several_thousand_texts(spark):
     assert len(model.spellings) == 6000
 
 
+def test_copies_do_not_exceed_the_training_sample(spark):
+    copies = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id % 3) AS text", "0 AS toxic")
+    rows = toxicity.training_rows(copies, ["toxic"], max_rows=600).toPandas()
+    assert 450 < len(rows) < 750 and rows.text.nunique() == 3
+    assert (rows.groupby("text")._fold.nunique() == 1).all()
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     # Made-up labelled texts: "grumf..." words are toxic, strings of marks are junk.
     good = [" ".join(DRAW.choice(["the", "of", "river", "stone", "old", "runs"]) for _ in range(60)) + f" {i}" for i in range(200)]
