@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dyadspark.llm.bpe import steps
 from dyadspark.llm.components import connected_components
@@ -54,14 +55,14 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
 def fingerprint_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = SHINGLE_WORDS) -> DataFrame:
     """``(id_col, fp)`` for every row, the fingerprint as a signed 64-bit integer."""
-    kind = df.schema[id_col].dataType.simpleString()
+    schema = T.StructType([df.schema[id_col], T.StructField("fp", T.LongType())])
 
     def run(batches):
         for b in steps(batches):
             found = np.array([simhash(t, words) for t in b.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found.view(np.int64))], [id_col, "fp"])
 
-    return df.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, fp long")
+    return df.select(id_col, text_col).mapInArrow(run, schema)
 
 
 def _bit_statistics(distinct: DataFrame) -> np.ndarray:
@@ -245,17 +246,24 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def keep_one(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``df`` with one row of each near-duplicate group, the one with the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays. Rows with a null id all stay.
+    Rows that repeat an id are one document, of which one row stays: one that copies no earlier document,
+    if there is any. Rows with a null id all stay.
     """
     found = stage(near_duplicates(df, id_col, text_col), "duplicate_groups")
+    ids = stage(found.where(F.col(id_col).isNotNull()).groupBy(id_col)
+                .agg(F.count("*").alias("n"), F.bool_and(F.col(id_col) != F.col("component_id")).alias("copy"))
+                .where("copy or n > 1"), "duplicate_or_repeated_ids")
     # Stored ids have a known size: while they are few, Spark sends them to the texts, not the texts to them.
-    gone = stage(found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "duplicate_ids")
+    gone = stage(ids.where("copy").select(id_col), "duplicate_ids")
     kept = df.join(gone, id_col, "left_anti").select(df.columns)
-    repeated = stage(found.groupBy(id_col).count().where((F.col("count") > 1) & F.col(id_col).isNotNull()).select(id_col), "repeated_ids")
+    repeated = stage(ids.where("not copy").select(id_col), "repeated_ids")
     if not repeated.take(1):
         return kept
-    return kept.join(repeated, id_col, "left_anti").select(df.columns).unionByName(
-        kept.join(repeated, id_col, "left_semi").select(df.columns).dropDuplicates([id_col]))
+    rows = kept.join(repeated, id_col, "left_semi").select(F.struct(*df.columns).alias("_row"), F.col(text_col).alias("_text"))
+    groups = found.join(repeated, id_col, "left_semi").select(F.col(id_col).alias("_id"), "fp", "component_id").distinct()
+    own = (fingerprint_documents(rows, "_row", "_text").withColumn("_id", F.col("_row")[id_col].cast("long")).join(groups, ["_id", "fp"])
+           .groupBy("_id").agg(F.min_by("_row", F.struct(F.col("component_id") != F.col("_id"), F.xxhash64(F.col("_row")[text_col]))).alias("_row")))
+    return kept.join(repeated, id_col, "left_anti").select(df.columns).unionByName(own.select("_row.*"))
 
 
 def near_duplicate_documents(spark, data_dir: str) -> DataFrame:

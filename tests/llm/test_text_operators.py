@@ -110,6 +110,13 @@ def test_near_duplicates_of_odd_rows(docs, spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_id_keeps_the_text_that_is_no_copy(spark):
+    one, two = some_text(90), some_text(90)
+    rows = [(1, one), (5, one), (5, two), (7, one), (8, two)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, one), (5, two)]
+
+
 def test_edited_texts_follow_the_next_document(docs, spark):
     ordered = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     found = {r.doc_id: r.next for r in imatch.with_next(ordered, "doc_id", "text").collect()}
