@@ -3,7 +3,8 @@
 Each partition packs its pieces best-fit decreasing and compares its number of sequences with a
 lower bound from dual feasible functions. A partition that meets its bound is certified: it keeps
 its sequences but for the emptiest. The others give up every sequence that is not full. Pieces given
-up are dealt anew to fewer partitions and packed again, until one partition has packed the last.
+up are dealt anew to fewer partitions and packed again, until one partition has packed the last. If
+many are still open in the last round, each partition finishes its own.
 """
 
 from __future__ import annotations
@@ -136,14 +137,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY,
     done, left = [], stage(pieces, "pieces")
     for number in range(MAX_ROUNDS):
         count = left.count()
-        parts = -(-count // pieces_per_partition) if number < MAX_ROUNDS - 1 else 1
+        parts = -(-count // pieces_per_partition)
+        last = parts <= 1 or number == MAX_ROUNDS - 1
         if parts <= 1 and number == 0 and not count:
             break
 
         dealt = left.withColumn("_part", F.floor(F.rand(number) * parts).cast("int"))
-        packed = stage(dealt.groupBy("_part").applyInPandas(_packer(number, parts <= 1, capacity), schema), "packed")
+        packed = stage(dealt.groupBy("_part").applyInPandas(_packer(number, last, capacity), schema), "packed")
         done.append(packed.where("not _open").drop("_open"))
-        if parts <= 1:
+        if last:
             break
         left = packed.where("_open").drop("sequence_id", "offset", "_open")
     if not done:

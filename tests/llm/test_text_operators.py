@@ -61,6 +61,14 @@ def test_packing_places_every_token_once(docs):
     assert packing.pack(packing.tokenized_pieces(docs.limit(0), VOCABULARY)).count() == 0
 
 
+def test_many_open_pieces_are_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_ROUNDS", 1)
+    pieces = spark.range(400).selectExpr("id AS doc_id", "2100L + id AS length")  # no two fit one sequence
+    rows = packing.pack(pieces, pieces_per_partition=50).toPandas()
+    assert sorted(rows.doc_id) == list(range(400)) and rows.sequence_id.nunique() == 400
+    assert rows.groupby(rows.sequence_id // 2**28).size().max() < 200
+
+
 def test_bound_never_exceeds_a_packing():
     for seed in range(40):
         lengths = np.random.default_rng(seed).integers(1, 101, 60)
