@@ -3,7 +3,7 @@
 Each batch's distinct new words are visited as a trie, depth first. A trie node keeps one number:
 the last token of the encoding of the text from the root to that node. A longer prefix extends that
 state, so what words share at their start is encoded once. A task keeps encoded words between
-batches in a table of bounded size.
+batches in tables of bounded size, from which frequent words never drop out.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 WORD_END = "</w>"
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_CHUNKS = 400_000
+MAX_CACHED_WORDS = 250_000
 MAX_CACHED_PAIRS = 500_000
 ROWS_PER_STEP = 4000
 BYTES_PER_STEP = 4 << 20
@@ -52,6 +53,24 @@ def _lengths(tokens: dict[str, int]) -> dict[str, tuple[int, ...]]:
     return {tail: tuple(sorted(n, reverse=True)) for tail, n in found.items()}
 
 
+class Recent:
+    """A table that forgets, once more than ``limit`` entries are new, those not used since it last did."""
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def missing(self, keys: Iterable[str]) -> list[str]:
+        """The keys to be added to ``newer``. All others are there afterwards."""
+        if len(self.newer) > self.limit:
+            self.older, self.newer = self.newer, {}
+        newer, older = self.newer, self.older
+        asked = [k for k in keys if k not in newer]
+        newer.update((k, older[k]) for k in asked if k in older)
+        return [k for k in asked if k not in older]
+
+
 class PrefixEncoder:
     """Encodes texts exactly as the vocabulary file's own library does, special tokens included."""
 
@@ -72,7 +91,7 @@ class PrefixEncoder:
         self.inner, self.final = (inner, _lengths(inner)), (final, _lengths(final))
         self.edges: dict[int, tuple[list, list]] = {}
         self.stable: dict[int, bool] = {}
-        self.cache: dict[str, bytes] = {}
+        self.chunks, self.words = Recent(MAX_CACHED_CHUNKS), Recent(MAX_CACHED_WORDS)
 
     def _edge(self, token: int) -> tuple[list, list]:
         """The tokens that touch ``token``'s right and left end while it is built, each with the
@@ -158,14 +177,17 @@ class PrefixEncoder:
         return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
 
     def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks, each distinct word once."""
-        split = {c: self._split(c) for c in chunks if not any(s in c for s in self.special)}
-        words = self.encode_words({w for ws in split.values() for w in ws})
+        """Encode new chunks; words they share with earlier ones are known."""
+        special, encoded = self.special, self.chunks.newer
+        split = {c: self._split(c) for c in chunks if not any(s in c for s in special)}
+        new = self.words.missing({w for ws in split.values() for w in ws})
+        words = self.words.newer
+        words.update(self.encode_words(new))
         for chunk in chunks:
             if chunk in split:
-                self.cache[chunk] = b"".join([words[w] for w in split[chunk]])
+                encoded[chunk] = b"".join([words[w] for w in split[chunk]])
             else:
-                self.cache[chunk] = array("i", self.library.encode(chunk, add_special_tokens=False).ids).tobytes()
+                encoded[chunk] = array("i", self.library.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all whole texts on end, and where each text's ids begin and end.
@@ -180,12 +202,10 @@ class PrefixEncoder:
             split = pc.utf8_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         chunks, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
-        if len(self.cache) > MAX_CACHED_WORDS:
-            self.cache.clear()
-        cache = self.cache
-        if new := [c for c in chunks if c not in cache]:
+        if new := self.chunks.missing(chunks):
             self._learn(new)
-        pool = [cache[c] for c in chunks]
+        known = self.chunks.newer
+        pool = [known[c] for c in chunks]
         sizes = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
         starts = np.cumsum(sizes) - sizes
         n = sizes[codes]

@@ -228,12 +228,23 @@ def classify(df: DataFrame, chain: list[Link], keep: Sequence[str] = ("doc_id",)
     return df.select(*read).mapInArrow(run, schema)
 
 
+def chosen_labels(labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """About ``max_rows`` of the distinct rows of ``labels`` at most, by a hash of the whole row."""
+    labels = labels.distinct()
+    total = labels.count()
+    share = int(1_000_000 * max_rows / max(total, 1))
+    return labels if total <= max_rows else labels.where(F.pmod(F.xxhash64(F.lit(9), *labels.columns), F.lit(1_000_000)) < share)
+
+
 def labelled_chain(spark, data_dir: str) -> list[Link]:
-    """A chain for low quality, then toxicity, from the labelled documents."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(
-        "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return train_chain(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").join(labels, "doc_id"),
-                       ["low_quality", "toxic"])
+    """A chain for low quality, then toxicity, from the labelled documents.
+
+    Rows are chosen from the labels alone, so few enough to be sent to the documents.
+    """
+    labels = chosen_labels(spark.read.parquet(f"{data_dir}/labels.parquet").where("quality is not null and toxic is not null").select(
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return train_chain(stage(docs.join(F.broadcast(labels), "doc_id"), "labelled_texts"), ["low_quality", "toxic"])
 
 
 def toxic_documents(spark, data_dir: str) -> DataFrame:
