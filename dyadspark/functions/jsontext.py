@@ -22,12 +22,13 @@ def strip_ws(c) -> Column:
 def is_json(c) -> Column:
     """True if the text is one JSON value and nothing else; null text gives false.
 
-    Spark's parser stops after the first value, so the text is read as the first of two elements.
+    Spark's parser stops after the first value, so the text is read as the first of two elements. The second
+    is a digest of the text, which the text itself cannot contain.
     Repeated keys are valid where ``spark.sql.variant.allowDuplicateKeys`` is on.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), _c(c), F.lit(',"~"]')))
-    return F.coalesce((F.try_variant_get(pair, "$[1]", "string") == "~")
-                      & F.try_variant_get(pair, "$[2]", "string").isNull(), F.lit(False))
+    mark = F.md5(_c(c).cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), _c(c), F.lit(',"'), mark, F.lit('"]')))
+    return F.coalesce(F.try_variant_get(pair, "$[1]", "string") == mark, F.lit(False))
 
 
 def json_value(c) -> Column:

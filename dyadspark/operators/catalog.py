@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dyadspark.functions import ids
 from dyadspark.functions.ordinals import sorted_ordinal
+from dyadspark.sinks.staging import staged
 from dyadspark.sources.tables import CATALOG_COLUMNS
 
 
@@ -124,12 +125,14 @@ def sessions_with_min_recordings(filelist: DataFrame, label=None, split=None, n:
 def dataset_stats(filelist: DataFrame) -> DataFrame:
     """Distinct counts overall, per vendor and per session.
 
+    The catalog is read once, down to its distinct recordings with their lines.
     Each distinct count is its own aggregation over de-duplicated keys (partial aggregation removes
     repeats before the shuffle), and nested counts are summed upwards: interactions and sessions
     nest in their vendor, participants do not, so they are counted at each level.
     """
-    p = filelist.where(ids.id_matches("file_id")).select(*ids.id_parts("file_id"))
-    per_session = p.groupBy("vendor", "session").agg(F.count(F.lit(1)).alias("n_recordings"))
+    parts = ids.id_parts("file_id")
+    p = staged(filelist.where(ids.id_matches("file_id")).groupBy(*parts).agg(F.count(F.lit(1)).alias("n_lines")), "catalog_parts")
+    per_session = p.groupBy("vendor", "session").agg(F.sum("n_lines").alias("n_recordings"))
     interactions = (p.select("vendor", "session", "interaction").distinct()
                     .groupBy("vendor", "session").agg(F.count(F.lit(1)).alias("n_interactions")))
     people_in_session = (p.select("vendor", "session", "participant").distinct()

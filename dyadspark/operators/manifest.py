@@ -131,21 +131,23 @@ def document_ok(asset_group: Column, ext: Column, body: Column) -> Column:
 def asset_status(manifest: DataFrame, remote_objects: DataFrame, metadata_docs: DataFrame) -> DataFrame:
     """Per manifest asset: ``ok``, ``absent`` (not listed) or ``failed`` (listed, unreadable).
 
-    ``manifest`` needs ``asset_group`` and ``ext`` besides ``object_key``. Document bodies are joined
-    by key; only document assets are parsed.
+    ``manifest`` needs ``asset_group`` and ``ext`` besides ``object_key``. Only the documents it asks for are
+    parsed, and the manifest is joined with the outcome, not with their bodies.
     """
     listing = remote_objects.select("object_key", "size_bytes")
-    docs = metadata_docs.select("object_key", "body")
-    both = manifest.join(listing, "object_key", "left").join(docs, "object_key", "left")
-    parsed = document_ok(F.col("asset_group"), F.col("ext"), F.col("body"))
+    asked = manifest.where(F.col("asset_group").isin(DOCUMENT_GROUPS)).select("object_key", "asset_group", "ext").distinct()
+    outcomes = metadata_docs.select("object_key", "body").join(asked, "object_key").select(
+        "object_key", document_ok(F.col("asset_group"), F.col("ext"), F.col("body")).alias("_parses"))
+    both = manifest.join(listing, "object_key", "left").join(outcomes, "object_key", "left")
+    parsed = ~F.col("asset_group").isin(DOCUMENT_GROUPS) | F.coalesce("_parses", F.lit(False))
     status = (F.when(F.col("size_bytes").isNull(), F.lit("absent"))
               .when(parsed, F.lit("ok")).otherwise(F.lit("failed")))
     error = (F.when(F.col("size_bytes").isNull(), F.concat(F.lit("not in store: "), F.coalesce(
         F.col("object_key"), F.lit("unknown location"))))
-        .when(~parsed & F.col("body").isNull(), F.lit("document body missing"))
+        .when(~parsed & F.col("_parses").isNull(), F.lit("document body missing"))
         .when(~parsed, F.lit("document does not parse as JSON")))
     return both.withColumn("status", status).withColumn("bytes", F.col("size_bytes")).withColumn(
-        "error", error).drop("size_bytes")
+        "error", error).drop("size_bytes", "_parses")
 
 
 def archive_plan(filelist: DataFrame, label=None, split=None, batches: list[int] | None = None,

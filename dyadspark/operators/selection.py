@@ -17,6 +17,8 @@ from dyadspark.operators.catalog import filter_catalog, filter_vendors
 from dyadspark.sources.tables import catalog_locations, require_keys
 
 SELECTION_COLUMNS = ["group_key", "group_rank", "member_rank", "file_id"]
+# Samples of at most so many rows are merged in one task.
+MAX_TOP_ROWS = 100_000
 
 _FIELDS = {"session": 2, "interaction": 3}
 _PATTERNS = {"session": ids.SESSION_KEY, "interaction": ids.INTERACTION_KEY}
@@ -157,8 +159,13 @@ def _draw(population: DataFrame, n: int, seed: int, key_col: str, require_nonemp
     keyed = population.withColumn("_h", _draw_order(seed, key_col))
     if n <= 0:
         return keyed.where(F.lit(False)).withColumn("_draw", F.lit(0)).drop("_h")
-    ranked = sorted_ordinal(keyed, ["_h", key_col], "_draw")
-    return ranked.where(F.col("_draw") < n).withColumn("_draw", F.col("_draw").cast("int")).drop("_h")
+    if n <= MAX_TOP_ROWS:
+        # Each task keeps its first n rows, and only those are merged and numbered.
+        top = keyed.orderBy("_h", key_col).limit(n)
+        ranked = top.withColumn("_draw", F.row_number().over(Window.orderBy("_h", key_col)) - 1)
+    else:
+        ranked = sorted_ordinal(keyed, ["_h", key_col], "_draw").where(F.col("_draw") < n)
+    return ranked.withColumn("_draw", F.col("_draw").cast("int")).drop("_h")
 
 
 def sample_recordings(filelist: DataFrame, n: int = 1, seed: int = 42, label=None, split=None,

@@ -2,7 +2,8 @@
 
 The plan (which shards) is a Catalyst plan over the catalog; shards already finished and extracted
 by earlier runs are removed with an anti-join against the completion log, so a restarted run skips
-them. Each remaining shard is one row of an Arrow-batched stage that copies the tar, extracts it
+them. Each remaining shard is one row of an Arrow-batched stage that downloads the tar (from a folder, an
+object store or the web, going on where an earlier attempt stopped), extracts it
 into a temporary folder with the ``data`` filter (no absolute paths, no ``..``, no links out of the
 folder), moves the files into place and only then reports success. The downloaded tar, which the
 run itself made, is removed after extraction. The completion rows are
@@ -50,15 +51,11 @@ def _fetch_and_extract(source_root: str, out_root: str, extract: bool, run_id: s
             rows = []
             for label, split, b, a, tar_path in zip(pdf["label"], pdf["split"], pdf["batch_idx"],
                                                     pdf["archive_idx"], pdf["tar_path"]):
-                src = os.path.join(files.local_path(source_root), tar_path)
                 dest_tar = os.path.join(files.local_path(out_root), tar_path)
                 folder = dest_tar[: -len(".tar")]
                 tmp_dir = f"{folder}.{uuid.uuid4().hex}.part"
                 try:
-                    os.makedirs(os.path.dirname(dest_tar), exist_ok=True)
-                    tmp_tar = f"{dest_tar}.{uuid.uuid4().hex}.part"
-                    shutil.copyfile(src, tmp_tar)
-                    os.replace(tmp_tar, dest_tar)
+                    files.download(f"{source_root.rstrip('/')}/{tar_path}", dest_tar)
                     n = 0
                     if extract:
                         with tarfile.open(dest_tar) as tar:
@@ -117,7 +114,7 @@ def ingest_archives(filelist: DataFrame, done_shards: DataFrame, source_root: st
                             ["label", "split", "batch_idx", "archive_idx"], "left_anti").select(
         "batch_idx", F.lit(True).alias("ok"), F.lit(True).alias("skipped"), F.lit(False).alias("absent"))
     fetched = this_run.select("batch_idx", "ok", F.lit(False).alias("skipped"),
-                              F.coalesce(F.col("error").startswith("FileNotFoundError"), F.lit(False)).alias("absent"))
+                              F.coalesce(F.col("error").rlike("^FileNotFoundError|^HTTPError: HTTP Error 40[34]"), F.lit(False)).alias("absent"))
     per_batch = done_before.unionByName(fetched).groupBy("batch_idx").agg(
         F.bool_and("ok").alias("ok"),
         F.count_if(~F.col("skipped") & F.col("ok")).alias("n_fetched"),

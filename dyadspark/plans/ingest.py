@@ -96,7 +96,8 @@ def fetch_assets(requested: DataFrame, filelist: DataFrame, registry: DataFrame,
         status = (status.withColumn("status", new_status)
                   .withColumn("bytes", F.when(F.col("status") != "absent", F.col("bytes")))
                   .withColumn("error", F.when(failed, F.col("copy_error")).otherwise(F.col("error"))))
-    return status.select("file_id", "ordinal", "object_key", "status", "bytes", "error")
+    status = status.select("file_id", "ordinal", "object_key", "status", "bytes", "error")
+    return status if dry_run or not out_root else persist_status(status, out_root, "assets")
 
 
 def bundle_documents(entries: DataFrame) -> DataFrame:
@@ -136,8 +137,8 @@ def _write_npz_batches(batches):
             try:
                 arrays = {}
                 for name, src in zip(names, sources):
-                    with open(files.local_path(src), "rb") as fh:
-                        arrays[name] = tensors.downcast(tensors.load_npy(fh.read()))
+                    with files.open_source(src) as source:
+                        arrays[name] = tensors.downcast(tensors.load_npy(source.read()))
                 files.atomic_write(path, tensors.npz_bytes(arrays))
                 out["members"].append(sorted(arrays))
                 out["ok"].append(True)

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadspark.operators import audio
+from dyadspark.operators import arousal, audio, dialogue
 from dyadspark.operators import catalog as cat_ops
 from dyadspark.operators import curation, manifest, selection
-from dyadspark.sources import store, tables
+from dyadspark.sinks.staging import staged
+from dyadspark.sources import shards, store, tables
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,8 +64,11 @@ def parse_partial_keys(spark: SparkSession, data_dir: str, list_name: str = "ses
 # ---------------------------------------------------------------- catalog
 
 
-def filter_catalog(spark, data_dir, label=None, split=None):
-    return cat_ops.filter_catalog(_t(spark, data_dir, "filelist"), label, split)
+def filter_catalog(spark, data_dir, label=None, split=None, stored_in=None):
+    """The catalog's lines of one label and split; with ``stored_in`` from the folder that ``scan_catalog``
+    wrote, of which only that label and split are read."""
+    catalog = tables.read_stored_catalog(spark, stored_in) if stored_in else _t(spark, data_dir, "filelist")
+    return cat_ops.filter_catalog(catalog, label, split)
 
 
 def sampling_candidates(spark, data_dir, label=None, split=None, vendors=None):
@@ -220,6 +224,7 @@ def cohort_session_keys(spark, data_dir, keys_from="complete", out_path=None, wr
     """Distinct padded session keys of the cohort; with ``write`` also one JSON array file."""
     keys = curation.cohort_session_keys(clean_interaction_table(spark, data_dir), keys_from)
     if write:
+        keys = staged(keys, "session_keys")  # written to the file and returned, computed once
         curation.write_key_array(keys, "session_key", _out(spark, "session_keys", out_path))
     return keys
 
@@ -386,6 +391,34 @@ def write_feature_bundles(spark, data_dir, source_root, list_name="single_ids",
     return ingest.write_feature_bundles(objects, located, source_root, out_root)
 
 
+def read_shard_samples(spark, data_dir, modalities=None):
+    """The recordings inside all stored shards."""
+    return shards.shard_samples(_t(spark, data_dir, "shard_files"), modalities)
+
+
+# ---------------------------------------------------------------- conversations
+
+
+def turn_taking(spark, data_dir):
+    return dialogue.turn_taking(_t(spark, data_dir, "metadata_docs"))
+
+
+def dialogue_transcripts(spark, data_dir):
+    return dialogue.dialogue_transcripts(_t(spark, data_dir, "metadata_docs"))
+
+
+def personality_and_talk(spark, data_dir):
+    return dialogue.personality_and_talk(_t(spark, data_dir, "metadata_docs"), _t(spark, data_dir, "participants"))
+
+
+def speaking_arousal(spark, data_dir):
+    return arousal.speaking_arousal(read_shard_samples(spark, data_dir, ["json", "npz"]))
+
+
+def partner_arousal(spark, data_dir):
+    return arousal.partner_arousal(read_shard_samples(spark, data_dir, ["npz"]))
+
+
 # ---------------------------------------------------------------- local audio
 
 
@@ -501,18 +534,17 @@ def stream_local_pairs(spark, data_dir, out_root=None):
 
 
 def cohort_subset(spark, data_dir, out_root=None, keys_from="complete", table_format="parquet"):
-    """The curation run end to end: the interaction table, the cohort report and the session keys.
+    """The curated cohort with complete personality scores, cut out of the interaction table.
 
-    Writes ``interactions`` (sorted), ``report`` (one JSON text) and ``session_keys`` (one JSON
-    array) under ``out_root`` and returns the funnel row.
+    Also writes ``interactions`` (the whole table, sorted), ``report`` (one JSON text) and ``session_keys``
+    (one JSON array) under ``out_root``, by default a new folder under the checkpoint folder.
     """
-    out_root = out_root or ingest.default_output_root(spark, "cohort_subset")
+    root = _out(spark, "cohort_subset", out_root).rstrip("/")
     table = _interaction_table(spark, data_dir)
-    curation.write_interaction_table(table, f"{out_root.rstrip('/')}/interactions", table_format)
-    stored = spark.read.format(table_format).load(f"{out_root.rstrip('/')}/interactions") \
-        if table_format == "parquet" else table
-    clean = curation.sentinels_to_null(stored)
-    curation.write_cohort_report(curation.cohort_report(clean), f"{out_root.rstrip('/')}/report")
-    curation.write_key_array(curation.cohort_session_keys(clean, keys_from), "session_key",
-                             f"{out_root.rstrip('/')}/session_keys")
-    return curation.cohort_funnel(clean)
+    curation.write_interaction_table(table, f"{root}/interactions", table_format)
+    if table_format == "parquet":
+        table = spark.read.parquet(f"{root}/interactions")
+    clean = curation.sentinels_to_null(table)
+    curation.write_cohort_report(curation.cohort_report(clean), f"{root}/report")
+    curation.write_key_array(curation.cohort_session_keys(clean, keys_from), "session_key", f"{root}/session_keys")
+    return curation.filter_complete(curation.filter_cohort(clean))

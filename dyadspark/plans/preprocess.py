@@ -121,7 +121,8 @@ def preprocess_pairs(local_files: DataFrame, out_root: str, from_table: bool = T
     if pairs.isEmpty():
         raise ValueError("no conversation with exactly two WAV files")
     groups.where("NOT is_pair").write.mode("errorifexists").parquet(os.path.join(out_root, "skipped"))
-    cmap = audio.channel_map(pairs)
+    cmap = audio.channel_map(pairs).withColumns(
+        {f"channel_{k}_file_id": F.regexp_extract(f"channel_{k}_file_id", audio.SEARCH_FILE_ID, 0) for k in (0, 1)})
     if from_table:
         docs = local_files
     else:

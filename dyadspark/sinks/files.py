@@ -10,6 +10,7 @@ input row instead of raising, so one bad row does not fail the job.
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import urllib.error
 import urllib.parse
@@ -83,6 +84,43 @@ def open_source(uri: str, start: int = 0, stop: int | None = None) -> BinaryIO:
     return answer
 
 
+class _WebFile(io.RawIOBase):
+    """A web object that can seek: each read asks for a range."""
+
+    def __init__(self, uri: str):
+        self.uri, self.place = uri, 0
+        self.size = version_of(uri)[0]
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.place
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_END and self.size is None:
+            raise OSError(f"the server doesn't tell the size of {self.uri}")
+        self.place = offset + (0 if whence == io.SEEK_SET else self.place if whence == io.SEEK_CUR else self.size)
+        return self.place
+
+    def readinto(self, buffer) -> int:
+        if self.size is not None and self.place >= self.size:
+            return 0
+        with open_source(self.uri, self.place, self.place + len(buffer)) as source:
+            data = b"".join(_read(source, len(buffer)))
+        buffer[:len(data)] = data
+        self.place += len(data)
+        return len(data)
+
+
+def open_seekable(uri: str) -> BinaryIO:
+    """``uri`` as an open file that can seek, so what is not wanted need not be read."""
+    return io.BufferedReader(_WebFile(uri), STEP_BYTES) if _is_web(uri) else open_source(uri)
+
+
 def _read(source: BinaryIO, size: int | None = None) -> Iterator[bytes]:
     """The next ``size`` bytes of a stream, or all, in steps."""
     while size is None or size > 0:

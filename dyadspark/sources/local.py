@@ -50,9 +50,10 @@ def match_local_files(filelist: DataFrame, local_files: DataFrame, root: str = D
         .alias("folder"))
     listing = local_files.select("path", _parent(F.col("path")).alias("folder"),
                                  _name(F.col("path")).alias("_name"))
-    # Every beginning of a file name, joined on (folder, beginning): no folder pairs each id with each file.
-    starts = F.transform(F.sequence(F.lit(0), F.length("_name")), lambda n: F.substring(F.col("_name"), F.lit(1), n))
-    hits = located.join(listing.withColumn("file_id", F.explode(starts)), ["folder", "file_id"])
+    # A file name is cut to the lengths that the folder's ids have, mostly one, and joined on folder and id.
+    lengths = located.groupBy("folder").agg(F.collect_set(F.length("file_id")).alias("_lengths"))
+    starts = F.transform(F.filter("_lengths", lambda n: n <= F.length("_name")), lambda n: F.substring(F.col("_name"), F.lit(1), n))
+    hits = located.join(listing.join(lengths, "folder").select("path", "folder", F.explode(starts).alias("file_id")), ["folder", "file_id"])
     found = hits.select("file_id", "folder", "path", F.lit(True).alias("found"))
     missing = located.join(hits.select("file_id").distinct(), "file_id", "left_anti").select(
         "file_id", "folder", F.lit(None).cast("string").alias("path"), F.lit(False).alias("found"))

@@ -85,7 +85,14 @@ def write_catalog(scanned: DataFrame, out_dir: str) -> None:
     out = out_dir.rstrip("/")
     (scanned.where("valid").drop("valid").write.mode("errorifexists")
      .partitionBy("label", "split").parquet(f"{out}/catalog"))
-    scanned.where("NOT valid").write.mode("errorifexists").parquet(f"{out}/catalog_quarantine")
+    scanned.where("NOT valid").write.mode("errorifexists").partitionBy("label", "split").parquet(f"{out}/catalog_quarantine")
+
+
+def read_stored_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All lines of a catalog that ``write_catalog`` stored. A filter on label and split reads only their
+    folders."""
+    valid, invalid = (spark.read.schema(CATALOG_SCHEMA).parquet(f"{out_dir.rstrip('/')}/{name}") for name in ("catalog", "catalog_quarantine"))
+    return valid.unionByName(invalid)
 
 
 def catalog_locations(filelist: DataFrame) -> DataFrame:

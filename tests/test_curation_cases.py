@@ -90,7 +90,14 @@ def test_report_and_key_array(spark, scratch):
 
 def test_cohort_subset_writes_report_and_keys(spark, sf01, scratch):
     from dyadspark.plans import jobs
-    funnel = jobs.cohort_subset(spark, sf01, scratch).first()
+    rows = jobs.cohort_subset(spark, sf01, scratch)
+    clean = jobs.clean_interaction_table(spark, sf01)
+    expected = [tuple(r) for r in clean.collect() if (r.label, r.interaction_type) == ("naturalistic", "ipc_conversation")
+                and r.relationship is not None and all(v is not None for c, v in r.asDict().items() if c.endswith("_raw"))]
+    assert rows.columns == clean.columns and expected
+    assert sorted(map(repr, map(tuple, rows.collect()))) == sorted(map(repr, expected))
+    assert jobs.cohort_subset(spark, sf01).count() == len(expected)
+    funnel = jobs.cohort_funnel(spark, sf01).first()
     report_dir = os.path.join(scratch, "report")
     text = "".join(open(os.path.join(report_dir, f)).read() for f in os.listdir(report_dir) if f.startswith("part-"))
     report = json.loads(text)

@@ -1,8 +1,7 @@
-"""Files by URI: resumed downloads, complete writes, and web answers made up for the test."""
+"""Files by URI: resumed downloads and complete writes. Web answers are made up for the tests."""
 
 from __future__ import annotations
 
-import io
 import os
 import urllib.request
 
@@ -10,6 +9,7 @@ import pytest
 from pyarrow import fs
 
 from dyadspark.sinks import files
+from web import Web
 
 
 @pytest.fixture()
@@ -41,23 +41,6 @@ def test_a_failed_write_leaves_the_old_file(scratch):
     assert os.listdir(scratch) == ["a"] and open(f"{scratch}/a", "rb").read() == b"old"
 
 
-class Web:
-    """Answers web requests from ``data``, up to ``limit`` bytes in all."""
-
-    def __init__(self, data: bytes, limit: int, ranges: bool = True):
-        self.data, self.limit, self.ranges, self.asked = data, limit, ranges, []
-
-    def __call__(self, request: urllib.request.Request, timeout: int):
-        low, high = (request.get_header("Range") or "bytes=0-").removeprefix("bytes=").split("-")
-        low, high = (int(low), int(high or len(self.data)) + 1) if self.ranges else (0, len(self.data))
-        body = b"" if request.get_method() == "HEAD" else self.data[low:high][:max(self.limit, 0)]
-        self.limit -= len(body)
-        self.asked.append((request.get_method(), low))
-        answer = io.BytesIO(body)
-        answer.headers, answer.status = {"Content-Length": str(len(self.data)), "ETag": "v1"}, 206 if self.ranges else 200
-        return answer
-
-
 def test_a_stopped_download_goes_on(scratch, monkeypatch):
     web = Web(bytes(range(250)) * 4, limit=730)
     monkeypatch.setattr(urllib.request, "urlopen", web)

@@ -9,7 +9,7 @@ import pytest
 
 
 def test_one_json_value_only(spark):
-    cases = {'{"a":1}': True, '{"a":1} junk': False, '{"a":1}{"b":2}': False, '1,2': False, '1,"~"': False, '"~"': True,
+    cases = {'{"a":1}': True, '{"a":1} junk': False, '{"a":1}{"b":2}': False, '1,2': False, '1,"~"': False, '1,"~"] junk': False, '1,"~",null': False, '"~"': True,
              '[1, 2]': True, '{"a":1,"a":2}': True, "null": True, "": False, "{": False, None: False, ' {"a": 1}\n': True}
     df = spark.createDataFrame([(k, v) for k, v in cases.items()], "t string, e boolean")
     assert df.where(jsontext.is_json("t") != df.e).collect() == []

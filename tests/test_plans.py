@@ -43,3 +43,33 @@ def test_manifest_expansion_needs_no_join_with_the_registry(spark, sf01):
     plan = plan_of(jobs.asset_manifest(spark, sf01))
     assert "Generate explode" in plan
     assert "asset_registry.parquet" not in plan
+
+
+def test_a_sample_keeps_its_rows_only(spark, sf01):
+    plan = plan_of(jobs.sample_recordings(spark, sf01, 3, label="improvised", split="train"))
+    assert "TakeOrderedAndProject(limit=3" in plan
+
+
+def test_asset_status_joins_no_document_bodies(spark, sf01):
+    from dyadspark.operators import manifest
+    from dyadspark.sources.tables import read_table
+    names = ("filelist", "asset_registry", "remote_objects", "metadata_docs")
+    filelist, registry, remote, docs = (read_table(spark, sf01, n) for n in names)
+    entries = manifest.registry_entries(registry)
+    assets = manifest.expand_assets(manifest.locate_requested(filelist.select("file_id").limit(5), filelist, require_found=False), entries)
+    plan = manifest.asset_status(assets, remote, docs)
+    assert "body" not in plan.columns
+    lines = plan_of(plan.select("object_key", "status")).split("\n")
+    assert not any("Exchange hashpartitioning" in line and "body" in line for line in lines)
+
+
+def test_a_stored_catalog_is_read_by_label_and_split(spark, sf01, scratch):
+    jobs.scan_catalog(spark, sf01, scratch)
+    stored = jobs.filter_catalog(spark, sf01, "improvised", "train", stored_in=scratch)
+    filters = [line for line in plan_of(stored).split("\n") if "PartitionFilters" in line]
+    assert len(filters) == 2 and all("(label#" in line and "= improvised)" in line and "= train)" in line for line in filters)
+    assert sorted(stored.collect()) == sorted(jobs.filter_catalog(spark, sf01, "improvised", "train").collect())
+
+
+def test_statistics_read_the_catalog_once(spark, sf01):
+    assert "filelist.parquet" not in plan_of(jobs.dataset_stats(spark, sf01))

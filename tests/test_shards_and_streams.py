@@ -5,13 +5,17 @@ from __future__ import annotations
 import io
 import os
 import tarfile
+import urllib.request
 
+import pandas as pd
 
 from dyadspark.operators import audio
 from dyadspark.plans import archives
+from dyadspark.sinks import files
 from dyadspark.sources import shards
 from dyadspark.streaming import catalog as catalog_stream
 from dyadspark.streaming import local_pairs
+from web import Web
 
 CATALOG = "file_id string, label string, split string, batch_idx int, archive_idx int, row_ord long"
 
@@ -65,6 +69,34 @@ def test_ingest_archives_resumes(spark, scratch):
     assert second[0].ok and second[0].n_fetched == 0 and second[0].n_skipped == 2
 
 
+def test_a_shard_from_the_web_goes_on_where_it_stopped(scratch, monkeypatch):
+    shard = os.path.join(scratch, "shard.tar")
+    make_tar(shard, [("V00_S1_I1_P1.wav", b"a" * 5000), ("V00_S1_I1_P1.json", b"{}")])
+    with open(shard, "rb") as fh:
+        web = Web(fh.read(), limit=7000)
+    monkeypatch.setattr(urllib.request, "urlopen", web)
+    monkeypatch.setattr(files.download, "__defaults__", (2000,))
+    plan = pd.DataFrame([("improvised", "dev", 0, 1, "improvised/dev/0000/0001.tar")], columns=["label", "split", "batch_idx", "archive_idx", "tar_path"])
+    fetch = archives._fetch_and_extract("https://made.up", f"{scratch}/out", True, "run")
+    assert not next(fetch([plan])).ok[0]
+    web.limit, web.asked = 10 ** 6, []
+    assert next(fetch([plan])).ok[0]
+    assert min(low for method, low in web.asked if method == "GET") == 6000
+    with open(f"{scratch}/out/improvised/dev/0000/0001/V00_S1_I1_P1.wav", "rb") as fh:
+        assert fh.read() == b"a" * 5000
+
+
+def test_samples_of_a_shard_on_the_web(monkeypatch, scratch):
+    make_tar(f"{scratch}/s.tar", [("V00_S1_I1_P1.mp4", b"m" * (5 << 20)), ("V00_S1_I1_P1.json", b"[1]")])
+    with open(f"{scratch}/s.tar", "rb") as fh:
+        web = Web(fh.read(), limit=10 ** 9)
+    monkeypatch.setattr(urllib.request, "urlopen", web)
+    with files.open_seekable("https://made.up/s.tar") as shard:
+        rows = list(shards.read_samples(shard, "s", ["json"]))
+    assert [(r[0], r[3], r[4]) for r in rows] == [("V00_S1_I1_P1", None, "[1]")]
+    assert 10 ** 9 - web.limit < 5 << 20  # the video was skipped, not read
+
+
 def test_catalog_stream_equals_batch_grouping(spark, scratch):
     folder = os.path.join(scratch, "in")
     rows = [("V00_S0001_I00000001_P0002", "improvised", "dev", 0, 1, 3),
