@@ -206,8 +206,8 @@ def _train(encoded: DataFrame, texts: int, tokens: int) -> Model:
                                                   pa.array([first[keep].tobytes()])], ["windows", "first"])
 
     some = encoded.select("symbols", "lengths", "held").mapInArrow(sample, "windows binary, first binary").collect()
-    windows = np.concatenate([np.frombuffer(r["windows"], np.uint16) for r in some]).reshape(-1, WINDOW).T.astype(np.int64)
-    first = np.concatenate([np.frombuffer(r["first"], bool) for r in some])
+    windows = np.concatenate([np.empty(0, np.uint16), *(np.frombuffer(r["windows"], np.uint16) for r in some)]).reshape(-1, WINDOW).T.astype(np.int64)
+    first = np.concatenate([np.empty(0, bool), *(np.frombuffer(r["first"], bool) for r in some)])
     usual = np.bincount(windows.ravel(), minlength=SYMBOLS + 1)[:SYMBOLS] + 0.01
     emitted = usual[:, None] * rng.gamma(1.0, size=(SYMBOLS, STATES))
     model = improved(np.ones(STATES), np.eye(STATES) * 20 + 1, emitted)

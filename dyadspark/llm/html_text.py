@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -29,18 +29,25 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 ASIDE = frozenset("head nav header footer aside form menu button select dialog object".split()) | RAW
-#: Class, id and role names that mark parts around the article, also as the first or last word of a longer name.
+#: Class, id and role names that mark parts around the article, also as the last word of a longer name, or as
+#: the first before words of ``PART_WORDS``: "search-form" is one, "search-engine-history" may be an article.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "consent footer masthead menu nav navbar navigation newsletter notice popup promo related search "
                         "share sharing sidebar social sponsor sponsored subscribe widget".split())
+PART_WORDS = ASIDE_NAMES | frozenset("area bar block body bottom box button buttons col column container content desktop entry float "
+                                     "footer form group header icons inner item items large left link links list main message mobile "
+                                     "module outer overlay panel post posts primary region right row secondary section signup slot small "
+                                     "sticky thread toggle top unit wrap wrapper zone".split())
 #: Words of names that tell how a page is laid out around such a part, as in "has-sidebar" or "menu-open".
 LAYOUT_WORDS = frozenset("closed collapsed free has hide is layout no non not open show with without".split())
 #: Elements that an opening block of the given kind ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s"'>]+))?""")
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"
+                     # A quotation mark opens a value only after "=".
+                     r"((?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))|[^>])*+)(?:>|\Z)", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s>]+))?""")
 _NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _SPACE = re.compile(r"[\s ]+")
 
@@ -51,7 +58,8 @@ def _names_aside(name: str) -> bool:
     if not words or not LAYOUT_WORDS.isdisjoint(words):
         return False
     # Page builders call any block a widget, so that word counts only in front.
-    return words[0] in ASIDE_NAMES or words[-1] in ASIDE_NAMES - {"widget"}
+    return (words[-1] in ASIDE_NAMES - {"widget"} or words[0] in ASIDE_NAMES
+            and all(w in PART_WORDS or w.isdigit() for w in words[1:]))
 
 
 def _is_hidden(attributes: dict[str, str], classes: list[str]) -> bool:
@@ -155,62 +163,100 @@ def page_blocks(page: str | None) -> tuple[str, list[str]]:
     return "".join(shape), texts
 
 
-def _tree(shape: str) -> tuple:
-    """``(name, children, first slot)`` of a written tree; a slot is ``("*", (), number)``."""
-    root: list = ["", [], 0]
-    stack, slot = [root], 0
+class _Node:
+    """A block or slot of a page's tree. Equal subtrees have the same ``kind``."""
+
+    __slots__ = ("children", "first", "kind", "name", "size", "slots")
+
+    def __init__(self, name: str, first: int):
+        self.name, self.first, self.children = name, first, []
+        self.kind, self.size, self.slots = -1, 1, 0
+
+
+def _tree(shape: str, kinds: dict[tuple, int]) -> _Node:
+    """A written tree; ``kinds`` numbers the different subtrees met so far."""
+    stack, slot = [_Node("", 0)], 0
+
+    def close() -> _Node:
+        node = stack.pop()
+        node.size += sum(c.size for c in node.children)
+        node.slots += sum(c.slots for c in node.children)
+        node.kind = kinds.setdefault((node.name, *(c.kind for c in node.children)), len(kinds))
+        return node
+
     for token in re.findall(r"\([^ ]+ |\)|\*", shape):
-        if token == ")":
-            stack.pop()
-        elif token == "*":
-            stack[-1][1].append(["*", [], slot])
-            slot += 1
-        else:
-            node = [token, [], slot]
-            stack[-1][1].append(node)
+        if token != ")":
+            node = _Node(token, slot)
+            stack[-1].children.append(node)
             stack.append(node)
-    return root
+        if token == "*":
+            node.slots, slot = 1, slot + 1
+        if token in ("*", ")"):
+            close()
+    return close()
+
+
+def _matched(a: _Node, b: _Node) -> Generator[tuple[_Node, _Node], tuple[int, list], tuple[int, list]]:
+    """How many nodes match below and at ``a`` and ``b``, and which slots: first ones and how many.
+
+    Yields pairs of nodes whose match it needs to know, so deep trees need no deep recursion.
+    """
+    if a.kind == b.kind:
+        return a.size, [(a.first, b.first, a.slots)]
+    ours, theirs, links, total = a.children, b.children, [], 1
+    # Equal subtrees at the start and end of both lists can't match better elsewhere.
+    start, least = 0, min(len(ours), len(theirs))
+    while start < least and ours[start].kind == theirs[start].kind:
+        start += 1
+    end = 0
+    while end < least - start and ours[-1 - end].kind == theirs[-1 - end].kind:
+        end += 1
+    for x, y in [*zip(ours[:start], theirs[:start], strict=True), *zip(ours[len(ours) - end:], theirs[len(theirs) - end:], strict=True)]:
+        total += x.size
+        links.append((x.first, y.first, x.slots))
+    ours, theirs = ours[start:len(ours) - end], theirs[start:len(theirs) - end]
+    above: list[tuple[int, tuple]] = [(0, ())] * (len(theirs) + 1)
+    for x in ours:
+        row: list[tuple[int, tuple]] = [(0, ())]
+        for j, y in enumerate(theirs):
+            best = max(above[j + 1], row[j], key=lambda r: r[0])
+            if x.name == y.name:
+                score, own = yield x, y
+                if score + above[j][0] > best[0]:
+                    best = (score + above[j][0], (above[j][1], own))
+            row.append(best)
+        above = row
+    score, chain = above[-1]
+    while chain:
+        links += chain[1]
+        chain = chain[0]
+    return total + score, links
 
 
 @lru_cache(maxsize=4096)
 def align(shape: str, reference: str) -> tuple[int, ...]:
     """For each slot of ``shape``, the matching slot of ``reference``, or -1.
 
-    Simple tree matching: two nodes match if their names agree, and their children are matched in
-    order so that the most nodes match in all. Children that both lists start and end with match
+    Simple tree matching: two nodes match if their names agree, and their children are matched in order so
+    that the most nodes match in all. Equal subtrees that both lists of children start and end with match
     each other; only the rest needs the table.
     """
     if shape == reference:
         return tuple(range(shape.count("*")))
+    kinds: dict[tuple, int] = {}
+    waiting, answer = [_matched(_tree(shape, kinds), _tree(reference, kinds))], None
+    while waiting:
+        try:
+            pair = waiting[-1].send(answer)
+        except StopIteration as done:
+            waiting.pop()
+            answer = done.value
+        else:
+            waiting.append(_matched(*pair))
+            answer = None
     found = [-1] * shape.count("*")
-
-    def match(a, b, links: list[tuple[int, int]]) -> int:
-        if a[0] == "*":
-            links.append((a[2], b[2]))
-            return 1
-        ours, theirs = a[1], b[1]
-        rows = [[(0, ())] * (len(theirs) + 1)]
-        for x in ours:
-            row = [(0, ())]
-            for j, y in enumerate(theirs):
-                best = max(rows[-1][j + 1], row[j], key=lambda r: r[0])
-                if x[0] == y[0]:
-                    own: list[tuple[int, int]] = []
-                    score = match(x, y, own) + rows[-1][j][0]
-                    if score > best[0]:
-                        best = (score, (rows[-1][j][1], own))
-                row.append(best)
-            rows.append(row)
-        score, chain = rows[-1][-1]
-        while chain:
-            links.extend(chain[1])
-            chain = chain[0]
-        return 1 + score
-
-    links: list[tuple[int, int]] = []
-    match(_tree(shape), _tree(reference), links)
-    for ours, theirs in links:
-        found[ours] = theirs
+    for ours, theirs, count in answer[1]:
+        found[ours:ours + count] = range(theirs, theirs + count)
     return tuple(found)
 
 

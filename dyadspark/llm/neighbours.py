@@ -51,17 +51,21 @@ class Tree:
             waiting += [(c, rows[near == i]) for i, c in enumerate(self.children[node]) if (near == i).any()]
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves in best-bin-first order."""
+    def visits(self, query: np.ndarray, most: int, filled: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``most`` leaves in best-bin-first order, and more until they hold ``least`` vectors.
+
+        ``filled`` has the number of vectors in each leaf.
+        """
         worth = self.centres @ query + np.linalg.norm(query) * self.reach
-        queue, out = [(-worth[0], 0)], []
-        while queue and len(out) < most:
+        queue, out, held = [(-worth[0], 0)], [], 0
+        while queue and (len(out) < most or held < least):
             node = heapq.heappop(queue)[1]
             if self.children[node]:
                 for c in self.children[node]:
                     heapq.heappush(queue, (-worth[c], c))
             else:
                 out.append(int(self.leaf[node]))
+                held += 0 if filled is None else int(filled[self.leaf[node]])
         return out
 
 
@@ -117,7 +121,7 @@ def _best(scores: np.ndarray, nodes: np.ndarray, k: int) -> tuple[np.ndarray, np
 
 
 def nearest(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            recall: float = RECALL) -> DataFrame:
+            recall: float = RECALL, query_block: int = QUERY_BLOCK) -> DataFrame:
     """``(query_id, rank, id_col, score)``: the ``k`` rows of ``df`` with the largest inner product.
 
     ``queries`` are rows of ``df``; a query is no neighbour of itself. Ties go to the smaller id.
@@ -140,7 +144,7 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_i
     asked = stage(asked.join(distinct.select("node", "v"), "v").select("query_id", "node", "v"), "queries")
     unique = asked.select("node", "v").dropDuplicates(["node"])
 
-    total, n_queries = distinct.count(), unique.count()
+    total = distinct.count()
     by_hash = F.xxhash64("node")
     sample = distinct.select("v", "node").where(F.pmod(by_hash, F.lit(1 << 20)) < int((1 << 20) * min(1.0, MAX_SAMPLE / total)) + 1)
     fitted = fit_tree(_matrix(sample.select("v").toArrow().column(0), size), min(MAX_LEAVES, -(-total // LEAF_VECTORS)))
@@ -156,6 +160,7 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_i
 
     # Neighbouring leaves share a shard; a leaf too large for one is spread over several.
     counts = dict(filed.groupBy("leaf").count().collect())
+    sizes = np.array([counts.get(leaf, 0) for leaf in range(int(fitted.leaf.max()) + 1)])
     shards, at, filled = {}, 0, 0
     for leaf in range(int(fitted.leaf.max()) + 1):
         n = counts.get(leaf, 0)
@@ -164,18 +169,16 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_i
         parts = max(1, -(-n // SHARD_VECTORS))
         shards[leaf] = (at, parts)
         at, filled = (at + parts, 0) if parts > 1 else (at, filled + n)
-    blocks = max(1, -(-n_queries // QUERY_BLOCK))
     places = df.sparkSession.createDataFrame([(leaf, a, p) for leaf, (a, p) in shards.items()], "leaf int, first int, parts int")
     members = (filed.join(F.broadcast(places), "leaf")
-               .select("node", "v", "leaf", (F.col("first") + F.pmod(by_hash, "parts")).cast("int").alias("shard"),
-                       F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")))
+               .select("node", "v", "leaf", (F.col("first") + F.pmod(by_hash, "parts")).cast("int").alias("shard")))
 
     def route(batches):
         for b in batches:
             vectors, node, shard, leaves = _matrix(b.column(1), size), [], [], []
             for i, q in enumerate(vectors):
                 own: dict[int, list[int]] = {}
-                for leaf in tree.value.visits(q, visits):
+                for leaf in tree.value.visits(q, visits, sizes, k + 1):
                     for s in range(shards[leaf][0], shards[leaf][0] + shards[leaf][1]):
                         own.setdefault(s, []).append(leaf)
                 node += [i] * len(own)
@@ -185,8 +188,11 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_i
             yield pa.RecordBatch.from_arrays([b.column(0).take(taken), b.column(1).take(taken), pa.array(shard, pa.int32()),
                                               pa.array(leaves, pa.list_(pa.int32()))], ["query", "v", "shard", "leaves"])
 
-    routed = (unique.mapInArrow(route, "query long, v array<float>, shard int, leaves array<int>")
-              .withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int")))
+    routed = stage(unique.mapInArrow(route, "query long, v array<float>, shard int, leaves array<int>"), "routed")
+    # Only a shard that very many queries visit is copied, once for each block of them.
+    blocks = routed.groupBy("shard").agg(F.ceil(F.count("*") / query_block).cast("int").alias("blocks"))
+    routed = routed.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("query"), "blocks").cast("int")).drop("blocks")
+    members = members.join(blocks, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
 
     def search(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         query, node, score = [], [], []

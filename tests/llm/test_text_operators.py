@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -177,6 +178,48 @@ def test_only_parts_around_the_article_are_left_out(page, text):
     assert " ".join(html_text.page_blocks(page)[1]) == text
 
 
+def test_every_query_gets_all_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 3)  # far smaller leaves than neighbours asked for
+    vectors = np.random.default_rng(4).normal(size=(500, 6)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    asked = df.where("vec_id % 20 == 0")
+    found = neighbours.nearest(df, asked, 20, recall=0.5, query_block=7)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {20}
+    assert found.count() == found.select("query_id", "vec_id").distinct().count() == 500
+
+
+def test_scores_of_no_texts(spark):
+    assert hmm.score_texts(spark.createDataFrame([], "doc_id long, text string, held boolean"), "held").collect() == []
+    held_only = spark.createDataFrame([(1, "a b", True)], "doc_id long, text string, held boolean")
+    assert hmm.score_texts(held_only, "held").first().train_tokens == 0
+
+
+def expected_by_hand(model: hmm.Model, symbols: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected first states, moves and emissions, summed over every path of states."""
+    states, weight = len(model.start), 0.0
+    start, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emit)
+    for path in itertools.product(range(states), repeat=len(symbols)):
+        p = model.start[path[0]] * np.prod([model.move[a, b] for a, b in itertools.pairwise(path)])
+        p *= np.prod([model.emit[s, k] for s, k in zip(symbols, path, strict=True)])
+        weight += p
+        start[path[0]] += p
+        for a, b in itertools.pairwise(path):
+            moves[a, b] += p
+        for s, k in zip(symbols, path, strict=True):
+            emitted[s, k] += p
+    return start / weight, moves / weight, emitted / weight
+
+
+def test_baum_welch_counts_sum_over_all_state_paths():
+    draw = np.random.default_rng(6)
+    model = hmm.Model(draw.dirichlet([1, 1]), draw.dirichlet([1, 1], 2), draw.random((hmm.SYMBOLS, 2)))
+    texts = [[0, 3, 1, 1], [2, 0], [5]]
+    windows = np.array([t + [hmm.SYMBOLS] * (4 - len(t)) for t in texts]).T
+    found = hmm.expected_counts(model, windows, np.ones(3, bool))
+    for got, parts in zip(found, zip(*(expected_by_hand(model, t) for t in texts), strict=True), strict=True):
+        assert np.allclose(got, sum(parts), atol=1e-4)
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(400, 8)).astype(np.float32)
