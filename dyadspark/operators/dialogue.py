@@ -119,3 +119,37 @@ def personality_and_talk(metadata_docs: DataFrame, participants: DataFrame) -> D
     traits = participants.sparkSession.createDataFrame([(t,) for t in TRAITS], "trait string")
     return traits.join(known, "trait", "left").select(
         "trait", F.coalesce("n_people", F.lit(0)).cast("long").alias("n_people"), "mean_score", "mean_talk_share", "correlation")
+
+
+def _distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0)), F.lower))
+
+
+def prompt_mismatch(metadata_docs: DataFrame, filelist: DataFrame, prompts: DataFrame) -> DataFrame:
+    """Whether what was said fits another prompt of the session better than the conversation's own.
+
+    A word weighs more the fewer prompts have it. The score of a conversation and a prompt is the cosine of
+    their weighted words. Ties go to the own prompt. ``own_score`` and ``suspect`` are null where the own
+    prompt is unknown or has no words.
+    """
+    asked = prompts.select(F.col("prompt_hash").alias("prompt"), F.explode(_distinct_words(F.col("prompt_text"))).alias("word")).distinct()
+    total = asked.agg(F.count_distinct("prompt").alias("_total"))
+    weights = asked.groupBy("word").count().join(F.broadcast(total)).select("word", F.pow(F.log(F.col("_total") / F.col("count")), 2).alias("weight"))
+    asked = asked.join(weights, "word")
+    said = _lines(_documents(metadata_docs, "transcript")).where("text is not null").select(
+        "interaction_key", F.explode(_distinct_words(F.col("text"))).alias("word")).distinct().join(weights, "word", "left")
+    said_norm = said.groupBy("interaction_key").agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("said_sum"))
+    asked_norm = asked.groupBy("prompt").agg(F.sum("weight").alias("asked_sum"))
+    sessions = filelist.where(F.col("file_id").rlike(ids.WHOLE_ID)).select(
+        ids.session_key_of("file_id").alias("session"), ids.id_part("file_id", "interaction").alias("prompt")).distinct()
+    pairs = said_norm.withColumn("session", F.substring_index("interaction_key", "_", 2)).join(sessions, "session").join(asked_norm, "prompt")
+    shared = (said.where("weight > 0").select("interaction_key", "word").join(pairs.select("interaction_key", "prompt"), "interaction_key")
+              .join(asked, ["prompt", "word"]).groupBy("interaction_key", "prompt").agg(F.sum("weight").alias("shared")))
+    score = F.coalesce(F.round(F.try_divide(F.coalesce("shared", F.lit(0.0)), F.sqrt(F.col("said_sum") * F.col("asked_sum"))), 6), F.lit(0.0))
+    own = F.col("prompt") == F.regexp_extract("interaction_key", "_I([0-9]+)$", 1)
+    scored = pairs.join(shared, ["interaction_key", "prompt"], "left").select("interaction_key", "prompt", score.alias("score"), own.alias("own"))
+    found = scored.groupBy("interaction_key").agg(
+        F.max(F.when(F.col("own"), F.col("score"))).alias("own_score"),
+        F.min(F.struct((-F.col("score")).alias("rank"), (~F.col("own")).alias("other"), "prompt", "score")).alias("best"))
+    return found.select("interaction_key", "own_score", F.col("best.prompt").alias("best_prompt"), F.col("best.score").alias("best_score"),
+                        F.when(F.col("own_score").isNotNull(), F.col("best.other")).alias("suspect"))

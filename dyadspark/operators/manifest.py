@@ -312,3 +312,36 @@ def bundle_entries(requested: DataFrame, filelist: DataFrame, registry: DataFram
     id_rows = located.select("file_id", F.lit("id").alias("bundle_key"),
                              jsontext.json_string(F.col("file_id")).alias("value_json"))
     return id_rows.unionByName(values)
+
+
+def local_refresh_plan(local_files: DataFrame, remote_objects: DataFrame, registry: DataFrame) -> DataFrame:
+    """Files of a local download to fetch again or for the first time, with what they are made of.
+
+    Each local recording's four files come from the store's audio, video, documents and tensors. A file is
+    ``missing`` if its folder lacks it though the store has objects for it, and ``stale`` if one of them was
+    modified later than the file. ``n_newer`` counts those; a file is fetched whole, so ``n_objects`` and
+    ``bytes`` cover them all.
+    """
+    layout = r"^((?:.*/)?([^/]+)/([^/]+)/[0-9]+/[0-9]+)/(V[0-9]+_S[0-9]+_I[0-9]+_P[0-9]+)\.(wav|mp4|json|npz)\z"
+    names = ["folder", "label", "split", "file_id", "kind"]
+    local = local_files.where(F.col("path").rlike(layout)).select(
+        *(F.regexp_extract("path", layout, i).alias(c) for i, c in enumerate(names, 1)), "modified")
+    parts, kind = F.split("object_key", "/"), F.col("asset_group")
+    name = F.element_at("_p", -1)
+    objects = remote_objects.select(parts.alias("_p"), "modified", "size_bytes").where(F.size("_p").isin(4, 5)).select(
+        F.get("_p", 0).alias("label"), F.get("_p", 1).alias("split"), F.get("_p", 2).alias("asset_group"),
+        F.when(F.size("_p") == 5, F.get("_p", 3)).alias("feature"), F.substring_index(name, ".", 1).alias("file_id"),
+        F.regexp_extract(name, r"^[^.]*\.(.*)\z", 1).alias("ext"), F.col("modified").alias("_changed"), "size_bytes")
+    known = registry.select(
+        F.col("asset_group").alias("_g"), F.col("feature").alias("_f"), F.col("ext").alias("_e"),
+        F.when(kind == "audio", "wav").when(kind == "video", "mp4").when(kind.isin(DOCUMENT_GROUPS), "json").otherwise("npz").alias("kind")).distinct()
+    objects = objects.join(known, (kind == F.col("_g")) & F.col("feature").eqNullSafe(F.col("_f")) & (F.col("ext") == F.col("_e")))
+    recordings = local.select("folder", "label", "split", "file_id").distinct()
+    newer = F.col("modified").isNull() | (F.col("_changed") > F.col("modified"))
+    return (recordings.join(objects, ["label", "split", "file_id"])
+            .join(local.select("folder", "file_id", "kind", "modified"), ["folder", "file_id", "kind"], "left")
+            .groupBy("folder", "file_id", "kind").agg(
+                F.first("modified").alias("modified"), F.count("*").alias("n_objects"), F.count_if(newer).alias("n_newer"), F.sum("size_bytes").alias("bytes"))
+            .where("n_newer > 0").select(
+                F.concat("folder", F.lit("/"), "file_id", F.lit("."), "kind").alias("path"), "file_id",
+                F.when(F.col("modified").isNull(), "missing").otherwise("stale").alias("reason"), "n_objects", "n_newer", "bytes"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dyadspark.operators import arousal, audio, dialogue
 from dyadspark.operators import catalog as cat_ops
-from dyadspark.operators import curation, manifest, selection
+from dyadspark.operators import curation, folds, manifest, selection
 from dyadspark.sinks.staging import staged
 from dyadspark.sources import shards, store, tables
 
@@ -411,6 +411,14 @@ def personality_and_talk(spark, data_dir):
     return dialogue.personality_and_talk(_t(spark, data_dir, "metadata_docs"), _t(spark, data_dir, "participants"))
 
 
+def prompt_mismatch(spark, data_dir):
+    return dialogue.prompt_mismatch(_t(spark, data_dir, "metadata_docs"), _t(spark, data_dir, "filelist"), _t(spark, data_dir, "prompts"))
+
+
+def speaker_disjoint_folds(spark, data_dir, k=5):
+    return folds.speaker_disjoint_folds(_t(spark, data_dir, "filelist"), k)
+
+
 def speaking_arousal(spark, data_dir):
     return arousal.speaking_arousal(read_shard_samples(spark, data_dir, ["json", "npz"]))
 
@@ -490,6 +498,10 @@ def match_local_files(spark, data_dir, root=None):
                                    root or local.DEFAULT_ROOT)
 
 
+def local_refresh_plan(spark, data_dir):
+    return manifest.local_refresh_plan(_t(spark, data_dir, "local_files"), _t(spark, data_dir, "remote_objects"), _t(spark, data_dir, "asset_registry"))
+
+
 def modality_status(spark, data_dir, root=None):
     from dyadspark.sources import local
     return local.modality_status(match_local_files(spark, data_dir, root))
