@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dyadspark.functions import components
 from dyadspark.llm import (
-    bpe, components, hmm, html_text, imatch, licenses, neighbours, packing, quality, simhash, toxicity,
+    bpe, hmm, html_text, imatch, licenses, neighbours, packing, quality, simhash, toxicity,
 )
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
