@@ -9,6 +9,7 @@ input row instead of raising, so one bad row does not fail the job.
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import io
 import os
@@ -140,7 +141,7 @@ def version_of(uri: str) -> tuple[int | None, str]:
     found, path = file_system(uri)
     info = found.get_file_info(path)
     if info.type != fs.FileType.File:
-        raise FileNotFoundError(uri)
+        raise FileNotFoundError(errno.ENOENT, os.strerror(errno.ENOENT), uri)
     return info.size, str(info.mtime_ns)
 
 
