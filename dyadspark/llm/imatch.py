@@ -2,21 +2,19 @@
 
 The lexicon holds the terms whose share of documents lies within a band: common words say nothing
 about a text, rare ones are often typing errors. Each term belongs to one of 32 random subsets of
-unequal size. A text's fingerprint is one 16-bit hash per subset over the distinct terms it has
-there. Sorting terms before hashing only makes the hash independent of their order; here term hashes
-are combined by exclusive or, which needs no order and lets Spark combine them where they arise.
+unequal size, or to none. For each subset, the distinct terms that a text has there are sorted and
+hashed; the 32 hashes are the text's fingerprint.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_SHARE, MAX_SHARE = 0.002, 0.1
 LANES = 8
 SUBSETS = 4 * LANES
+SLOTS = 65_536
 DOCS_PER_RANGE = 4096
 MAX_RANGES = 1024
 
@@ -27,8 +25,19 @@ def terms(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
+def subset(term: Column) -> Column:
+    """The random subset that a term belongs to, from 0 to 31, or null.
+
+    Each of the first 8 draws 1/16 of all terms, and each further 8 a quarter of that: the large
+    subsets tell short texts apart, the small ones long texts.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(1), term), F.lit(8192))
+    level = F.when(draw < 4096, 0).when(draw < 5120, 1).when(draw < 5376, 2).when(draw < 5440, 3)
+    return (LANES * level + F.pmod(F.xxhash64(F.lit(3), term), F.lit(LANES))).cast("int")
+
+
 def lexicon(df: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> DataFrame:
-    """``(term, lane, value)`` of the terms found in ``min_share`` to ``max_share`` of all texts.
+    """``(term, subset)`` of the terms found in ``min_share`` to ``max_share`` of all texts.
 
     It has at most (mean distinct terms of a text) / ``min_share`` rows however large the corpus is,
     as no text counts twice for a term.
@@ -36,52 +45,56 @@ def lexicon(df: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE,
     total = df.count()
     found = (df.select(F.explode(terms(F.col(text_col))).alias("term")).groupBy("term").count()
              .where(F.col("count").between(max(1, min_share * total), max(1, max_share * total))))
-    # Each of the first 8 subsets draws 1/16 of the lexicon, and each further 8 a quarter of that:
-    # the large subsets tell short texts apart, the small ones long texts.
-    draw = F.pmod(F.xxhash64(F.lit(1), "term"), F.lit(8192))
-    level = F.when(draw < 4096, 0).when(draw < 5120, 1).when(draw < 5376, 2).when(draw < 5440, 3)
-    mark = F.pmod(F.xxhash64(F.lit(2), "term"), F.lit(65_535)) + 1
-    lane = F.pmod(F.xxhash64(F.lit(3), "term"), F.lit(LANES)).cast("int")
-    return (found.select("term", lane.alias("lane"), level.alias("level"), mark.alias("mark"))
-            .where("level is not null").select("term", "lane", F.expr("shiftleft(mark, 16 * level)").alias("value")))
+    return found.select("term", subset(F.col("term")).alias("subset")).where("subset is not null")
+
+
+def _slots(lexicon_df: DataFrame) -> DataFrame:
+    """The lexicon as one row: an array of ``SLOTS`` short lists, a term's list being found by its remainder."""
+    lists = (lexicon_df.groupBy(F.pmod("term", F.lit(SLOTS)).alias("id"))
+             .agg(F.collect_list(F.struct("term", "subset")).alias("entries")))
+    every = lexicon_df.sparkSession.range(SLOTS).join(lists, "id", "left")
+    return every.agg(F.array_sort(F.collect_list(F.struct("id", "entries"))).alias("s")).select("s.entries")
 
 
 def fingerprints(df: DataFrame, lexicon_df: DataFrame, text_cols: list[str], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and, for each text column ``c``, ``c_print``: an array of ``LANES`` longs.
+    """The columns ``keep`` and, for each text column ``c``, ``c_print``: an array of one hash for each
+    subset, from 1 to 65,535, or 0 where the text has no term of the subset.
 
     A text without lexicon terms is hashed over all its terms, so equal texts always have equal
-    fingerprints and different short ones hardly ever do. Null counts as empty.
+    fingerprints and different short ones hardly ever do. Null counts as empty: all hashes are 0.
     """
-    rows = df.select(F.monotonically_increasing_id().alias("_row"), *keep,
-                     *(terms(F.coalesce(F.col(c), F.lit(""))).alias(f"_{c}") for c in text_cols))
-    whole = {c: F.when(F.size(f"_{c}") > 0, F.xxhash64(F.array_sort(f"_{c}"))).otherwise(F.lit(0).cast("long")) for c in text_cols}
-    rows = rows.select("_row", *keep, *(w.alias(f"_whole_{c}") for c, w in whole.items()), F.explode(F.array(
-        F.struct(F.lit(-1).alias("text"), F.array(F.lit(0).cast("long")).alias("terms")),
-        *(F.struct(F.lit(i).alias("text"), F.col(f"_{c}").alias("terms")) for i, c in enumerate(text_cols)))).alias("_t"))
-    one = rows.select("_row", *keep, *(f"_whole_{c}" for c in text_cols), F.col("_t.text").alias("_text"),
-                      F.explode("_t.terms").alias("term"))
-    every = df.sparkSession.createDataFrame([(0, -1, 0)], "term long, lane int, value long")
-    hits = one.join(F.broadcast(lexicon_df.where("term <> 0").union(every)), "term")
-    marks = [F.bit_xor(F.when((F.col("_text") == i) & (F.col("lane") == lane), F.col("value"))).alias(f"_{i}_{lane}")
-             for i in range(len(text_cols)) for lane in range(LANES)]
-    found = hits.groupBy("_row", *keep, *(f"_whole_{c}" for c in text_cols)).agg(*marks)
-    zero = F.lit(0).cast("long")
-
-    def lanes(i: int, c: str) -> Column:
-        own = [F.coalesce(F.col(f"_{i}_{lane}"), zero) for lane in range(LANES)]
-        none = reduce(lambda a, b: a & b, (F.col(f"_{i}_{lane}").isNull() for lane in range(LANES)))
-        return F.when(none, F.array(F.col(f"_whole_{c}"), *[zero] * (LANES - 1))).otherwise(F.array(*own))
-
-    return found.select(*keep, *(lanes(i, c).alias(f"{c}_print") for i, c in enumerate(text_cols)))
+    def mark(*values: Column) -> Column:
+        return (F.pmod(F.xxhash64(*values), F.lit(65_535)) + 1).cast("int")
+
+    def known(found: Column, slots: Column) -> Column:
+        return F.sort_array(F.flatten(F.transform(found, lambda t: F.filter(
+            F.coalesce(F.get(slots, F.pmod(t, F.lit(SLOTS)).cast("int")), F.array().cast("array<struct<term:bigint,subset:int>>")),
+            lambda e: e["term"] == t))))
+
+    def hashes(found: Column, every: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
+        by_subset = F.transform(numbers, lambda s: F.filter(found, lambda e: e["subset"] == s))
+        return (F.when(F.size(found) > 0, F.transform(by_subset, lambda e: F.when(F.size(e) > 0, mark(e)).otherwise(0)))
+                .when(F.size(every) > 0, F.transform(numbers, lambda s: mark(F.sort_array(every), s)))
+                .otherwise(F.array_repeat(F.lit(0), SUBSETS)))
+
+    # One expression looks all texts up and reads both columns once, so that Spark puts the lexicon into it
+    # and copies it to no row.
+    texts = df.select(*keep, F.array(*(terms(F.coalesce(F.col(c), F.lit(""))) for c in text_cols)).alias("_terms"),
+                      _slots(lexicon_df).scalar().alias("_slots"))
+    found = texts.select(*keep, F.transform("_terms", lambda t: F.struct(
+        known(t, F.col("_slots")).alias("known"), t.alias("every"))).alias("_found"))
+    return found.select(*keep, *(hashes(F.col("_found")[i]["known"], F.col("_found")[i]["every"]).alias(f"{c}_print")
+                                 for i, c in enumerate(text_cols)))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of subsets with equal hashes, of those where either text has terms; 1 if neither has any."""
-    marks = [(F.shiftrightunsigned(F.get(a, F.lit(i // 4)), 16 * (i % 4)).bitwiseAND(65_535),
-              F.shiftrightunsigned(F.get(b, F.lit(i // 4)), 16 * (i % 4)).bitwiseAND(65_535)) for i in range(SUBSETS)]
-    used = reduce(lambda x, y: x + y, (F.when((p != 0) | (q != 0), 1).otherwise(0) for p, q in marks))
-    same = reduce(lambda x, y: x + y, (F.when((p != 0) & (p == q), 1).otherwise(0) for p, q in marks))
-    return F.when(used == 0, 1.0).otherwise(same / used)
+    def count(test) -> Column:
+        return F.size(F.filter(F.zip_with(a, b, test), lambda x: x))
+
+    used = count(lambda x, y: (x != 0) | (y != 0))
+    return F.when(used == 0, 1.0).otherwise(count(lambda x, y: (x != 0) & (x == y)) / used)
 
 
 def with_next(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -117,8 +130,8 @@ def document_fingerprints(spark, data_dir: str) -> DataFrame:
              .select("doc_id", "text", "next", "edited", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")))
     found = fingerprints(pairs, words, ["text", "edited", "next"], ["doc_id", "n_chars", "edited_sha256"])
 
-    def shown(lanes: str) -> Column:
-        return F.lower(F.array_join(F.transform(lanes, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
+    def shown(hashes: str) -> Column:
+        return F.lower(F.array_join(F.transform(hashes, lambda x: F.lpad(F.hex(x), 4, "0")), ""))
 
     return found.select("doc_id", "n_chars", "edited_sha256", shown("text_print").alias("fingerprint"),
                         shown("edited_print").alias("edited_fingerprint"),
