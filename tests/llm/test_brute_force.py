@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dyadspark.llm import imatch, licenses, packing, quality, simhash
+from dyadspark.llm import imatch, licenses, packing, quality, simhash, toxicity
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 DRAW = random.Random(11)
@@ -151,3 +151,23 @@ def test_spellings_share_their_form(spark):
     for form in set(forms.tolist()):
         others = len(model.spellings) + 1 - (forms == form).sum()
         assert math.isclose((10.0 ** model.shares[forms == form]).sum() + others * 10.0 ** model.unseen[form], 1, rel_tol=1e-4)
+
+
+def test_later_links_learn_from_models_that_did_not_see_the_row(spark, monkeypatch):
+    # Made-up labels: "grumf..." words are rude; "zonk" stands only in copies of one text, which share a fold.
+    words = ["the", "of", "river", "stone", "old", "runs"]
+    rows = [(f"{drawn(words, 20)} {i}", 0, 0) for i in range(300)]
+    rows += [(f"{drawn(words, 20)} grumf {i}", 1, i % 2) for i in range(40)] + [("a zonk by the river", 1, 1)] * 6
+    calls, fit = [], toxicity._logistic
+    monkeypatch.setattr(toxicity, "_logistic", lambda x, y: calls.append((x, y, fit(x, y))) or calls[-1][2])
+    df = spark.createDataFrame(rows, "text string, rude int, toxic int")
+    chain = toxicity.train_chain(df, ["rude", "toxic"])
+    folds, (own, rude, _), (later, _, _) = calls[:toxicity.FOLDS], calls[toxicity.FOLDS], calls[-1]
+    assert sum(len(own) - len(x) for x, _, _ in folds) == len(own) == len(later) == len(rows)
+    earlier = later[:, -1]
+    each = np.stack([1 / (1 + np.exp(-np.clip(own @ w, -30, 30))) for _, _, w in folds])
+    assert np.isclose(each, earlier).any(0).all()
+    alone = (rude == 1) & (own[:, 4] == 0)
+    assert alone.sum() == 6 and earlier[alone].max() < 0.5 < earlier[(rude == 1) & ~alone].min()
+    new = spark.createDataFrame([(1, "a zonk by the river")], "doc_id long, text string")
+    assert toxicity.classify(new, chain).first().rude > 0.5
