@@ -3,10 +3,9 @@
 The plan (which shards) is a Catalyst plan over the catalog; shards already finished and extracted
 by earlier runs are removed with an anti-join against the completion log, so a restarted run skips
 them. Each remaining shard is one row of an Arrow-batched stage that downloads the tar (from a folder, an
-object store or the web, going on where an earlier attempt stopped), extracts it
-into a temporary folder with the ``data`` filter (no absolute paths, no ``..``, no links out of the
-folder), moves the files into place and only then reports success. The downloaded tar, which the
-run itself made, is removed after extraction. The completion rows are
+object store or the web, going on where an earlier attempt stopped), writes its files beside it and only
+then reports success. The downloaded tar, which the run itself made, is removed after extraction. The
+target can be a mounted folder or any store that ``sinks.files`` writes to. The completion rows are
 appended to the log once; a batch succeeds when all its shards do, and a failed batch does not stop
 the others.
 """
@@ -15,11 +14,12 @@ from __future__ import annotations
 
 import datetime
 import os
-import shutil
 import tarfile
 import uuid
+from functools import partial
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +31,19 @@ SHARD_STATUS = ("run_id string, label string, split string, batch_idx int, archi
                 "extracted boolean")
 
 
-def _move_into(src: str, dest: str) -> None:
-    """Move an extracted tree into ``dest``: a new folder is renamed whole; into an existing one (a
-    half-extracted earlier attempt) each file is moved over its old copy. Only ``src`` is removed."""
-    if not os.path.exists(dest):
-        os.replace(src, dest)
-        return
-    for folder, _, names in os.walk(src):
-        target = os.path.join(dest, os.path.relpath(folder, src))
-        os.makedirs(target, exist_ok=True)
-        for name in names:
-            os.replace(os.path.join(folder, name), os.path.join(target, name))
-    shutil.rmtree(src)
+def extract_shard(shard: str, folder: str) -> int:
+    """Write the files of the tar ``shard`` into ``folder``, both by path or URI; returns how many.
+
+    All headers are read first: a shard that is cut off, or has a member outside its folder, fails before any
+    file is written. Of members with the same name the last one counts; links and devices are left out.
+    """
+    with files.open_seekable(shard) as source, tarfile.open(fileobj=source) as tar:
+        # The filter needs some folder to tell which names lead out of it.
+        members = {tarfile.data_filter(m, "/shard").name: m for m in tar if m.isfile()}
+        for name, member in members.items():
+            parts = iter(partial(tar.extractfile(member).read, files.STEP_BYTES), b"")
+            files.atomic_write_parts(f"{folder}/{name}", parts)
+    return len(members)
 
 
 def _fetch_and_extract(source_root: str, out_root: str, extract: bool, run_id: str):
@@ -51,24 +52,17 @@ def _fetch_and_extract(source_root: str, out_root: str, extract: bool, run_id: s
             rows = []
             for label, split, b, a, tar_path in zip(pdf["label"], pdf["split"], pdf["batch_idx"],
                                                     pdf["archive_idx"], pdf["tar_path"]):
-                dest_tar = os.path.join(files.local_path(out_root), tar_path)
-                folder = dest_tar[: -len(".tar")]
-                tmp_dir = f"{folder}.{uuid.uuid4().hex}.part"
+                dest_tar = f"{out_root.rstrip('/')}/{tar_path}"
                 try:
                     files.download(f"{source_root.rstrip('/')}/{tar_path}", dest_tar)
                     n = 0
                     if extract:
-                        with tarfile.open(dest_tar) as tar:
-                            members = [m for m in tar.getmembers() if m.isfile()]
-                            tar.extractall(tmp_dir, members=members, filter="data")
-                            n = len(members)
-                        _move_into(tmp_dir, folder)
-                        os.remove(dest_tar)
+                        n = extract_shard(dest_tar, dest_tar.removesuffix(".tar"))
+                        store, path = files.file_system(dest_tar)
+                        store.delete_file(path)
                     rows.append((run_id, label, split, int(b), int(a), tar_path, True, n, None,
                                  datetime.datetime.now(datetime.timezone.utc), extract))
                 except (OSError, tarfile.TarError, EOFError) as exc:
-                    if os.path.isdir(tmp_dir):
-                        shutil.rmtree(tmp_dir)
                     rows.append((run_id, label, split, int(b), int(a), tar_path, False, None,
                                  f"{type(exc).__name__}: {exc}", None, None))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in SHARD_STATUS.split(", ")])
@@ -81,11 +75,12 @@ DONE_COLUMNS = ["label", "split", "batch_idx", "archive_idx", "extracted"]
 def _with_own_log(done_shards: DataFrame, log_path: str) -> DataFrame:
     """Completion records of earlier runs plus those this job wrote to ``log_path`` before."""
     base = done_shards.select(*DONE_COLUMNS)
-    local = files.local_path(log_path)
-    runs = [n for n in os.listdir(local) if n.startswith("run_id=")] if os.path.isdir(local) else []
-    if not runs:
-        return base
-    own = done_shards.sparkSession.read.parquet(*[os.path.join(log_path, n) for n in runs])
+    try:
+        own = done_shards.sparkSession.read.schema(SHARD_STATUS).parquet(log_path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return base  # the first run
     return base.unionByName(own.where("ok").select(*DONE_COLUMNS))
 
 

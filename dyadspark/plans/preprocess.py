@@ -43,8 +43,8 @@ def _read(path: str, content) -> bytes:
     if content is not None:
         return bytes(content)
     local = path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-    with open(files.local_path(local), "rb") as fh:
-        return fh.read()
+    with files.open_source(local) as source:
+        return source.read()
 
 
 def _stereo(pdf: pd.DataFrame):
@@ -112,10 +112,10 @@ def preprocess_pairs(local_files: DataFrame, out_root: str, from_table: bool = T
     ``local_files`` lists the folder (``path``, ``size_bytes`` and, with ``from_table``, ``content``).
     Without ``from_table`` the listing needs paths only: each pair task opens its two WAVs, and the
     JSON documents are read by path, so no audio bytes cross a shuffle.
+    ``out_root`` is a path or a URI that both Spark and ``sinks.files`` can write to.
     Returns the status table (``ok`` or ``failed`` per pair); skipped groups are written to
     ``out_root/skipped``. Finding no pair at all is an error.
     """
-    out_root = files.local_path(out_root)
     groups = audio.discover_pairs(audio.scan_audio_files(local_files))
     pairs = groups.where("is_pair")
     if pairs.isEmpty():

@@ -30,6 +30,8 @@ COPY_STATUS_SCHEMA = "source string, path string, ok boolean, absent boolean, by
 STEP_BYTES = 1 << 20
 PIECE_BYTES = 64 << 20
 TIMEOUT_SECONDS = 60
+# Names that Spark's readers use for a store, and pyarrow's names for it.
+SAME_STORE = {"s3a": "s3", "s3n": "s3"}
 
 
 def local_path(uri: str) -> str:
@@ -61,7 +63,7 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     if "://" not in uri or uri.startswith("file:"):
         return fs.LocalFileSystem(), os.path.abspath(local_path(uri))
     parts = urllib.parse.urlparse(uri)
-    found, root = _connect(f"{parts.scheme}://{parts.netloc}")
+    found, root = _connect(f"{SAME_STORE.get(parts.scheme, parts.scheme)}://{parts.netloc}")
     return found, root.rstrip("/") + urllib.parse.unquote(parts.path)
 
 

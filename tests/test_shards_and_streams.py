@@ -8,6 +8,7 @@ import tarfile
 import urllib.request
 
 import pandas as pd
+from pyarrow import fs
 
 from dyadspark.operators import audio
 from dyadspark.plans import archives
@@ -86,6 +87,27 @@ def test_a_shard_from_the_web_goes_on_where_it_stopped(scratch, monkeypatch):
         assert fh.read() == b"a" * 5000
 
 
+def test_shards_are_extracted_into_any_store(scratch, monkeypatch):
+    stores = []
+    monkeypatch.setattr(files, "_connect", lambda store: stores.append(store) or (fs.SubTreeFileSystem(f"{scratch}/store", fs.LocalFileSystem()), ""))
+    wav = "V00_S1_I1_P1.wav"
+    make_tar(f"{scratch}/in/improvised/dev/0000/0001.tar", [(wav, b"old"), ("V00_S1_I1_P1.json", b"{}"), (wav, b"corrected")])
+    make_tar(f"{scratch}/in/improvised/dev/0000/0002.tar", [(wav, b"a" * 5000)])
+    os.truncate(f"{scratch}/in/improvised/dev/0000/0002.tar", 3000)
+    make_tar(f"{scratch}/in/improvised/dev/0000/0003.tar", [(wav, b"a"), ("../outside", b"x")])
+    os.makedirs(f"{scratch}/store")
+    plan = pd.DataFrame([("improvised", "dev", 0, a, f"improvised/dev/0000/000{a}.tar") for a in (1, 2, 3)],
+                        columns=["label", "split", "batch_idx", "archive_idx", "tar_path"])
+    done = next(archives._fetch_and_extract(f"{scratch}/in", "s3a://made-up/out/", True, "run")([plan]))
+    assert done.ok.tolist() == [True, False, False] and done.n_members[0] == 2
+    assert set(stores) == {"s3://made-up"}
+    folder = f"{scratch}/store/out/improvised/dev/0000"
+    # The failed shards stay as they came, without any extracted file.
+    assert sorted(os.listdir(folder)) == ["0001", "0002.tar", "0003.tar"]
+    with open(f"{folder}/0001/{wav}", "rb") as fh:
+        assert fh.read() == b"corrected"
+
+
 def test_samples_of_a_shard_on_the_web(monkeypatch, scratch):
     make_tar(f"{scratch}/s.tar", [("V00_S1_I1_P1.mp4", b"m" * (5 << 20)), ("V00_S1_I1_P1.json", b"[1]")])
     with open(f"{scratch}/s.tar", "rb") as fh:
