@@ -310,3 +310,20 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
     new = spark.createDataFrame(list(enumerate(good[150:] + rude[60:])) + [(900, None)], "doc_id long, text string")
     found = {r.doc_id: r.toxic for r in toxicity.classify(new, chain).collect()}
     assert max(found[i] for i in range(50)) < 0.5 < min(found[i] for i in range(50, 70)) and found[900] < 0.5
+
+
+def test_labelled_documents_are_judged_by_models_that_have_not_seen_them(spark, scratch):
+    # Made-up texts: few good ones, and junk of marks.
+    good = [" ".join(DRAW.choice(["the", "of", "river", "stone", "old", "runs"]) for _ in range(60)) for _ in range(200)]
+    junk = [" ".join(DRAW.choice(["***", "##", "!!x!!"]) for _ in range(60)) for _ in range(60)]
+    docs = [(i, t, "en") for i, t in enumerate(good + junk)] + [(900, None, None), (901, good[0], "en"), (902, "no label", "en")]
+    labels = [(i, int(i < 200)) for i in range(260)] + [(5, 1), (6, 0), (900, 0), (901, 1), (902, None), (903, 1)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    found = {(r.lang, r.quality): r for r in quality.kept_by_label(spark, scratch).collect()}
+    assert {k: r.documents for k, r in found.items()} == {("en", 1): 201, ("en", 0): 61, (None, 0): 1}
+    assert all(r.kept + r.rejected == r.documents and r.kept_share == r.kept / r.documents for r in found.values())
+    assert found["en", 1].kept_share > 0.97 and found["en", 0].kept <= 1
+    # A text whose half has no other good text is judged without any model of it.
+    alone = spark.createDataFrame([("a good text", "en", 1)], "text string, lang string, quality int")
+    assert quality.judged_apart(alone, ["quality"]).first().accepted
