@@ -52,7 +52,8 @@ def number_words(df: DataFrame, id_col: str, text_col: str, held_col: str) -> Da
 
     def run(batches):
         for b in steps(batches, BLOCK_ROWS, BLOCK_BYTES):
-            text = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(b.column(1), "").cast(pa.large_string())))
+            # Trimmed first: Arrow's ascii_lower misreads a cast slice, which the trimmed copy no longer is.
+            text = pc.ascii_lower(pc.ascii_trim_whitespace(pc.fill_null(b.column(1), "").cast(pa.large_string())))
             split = pc.ascii_split_whitespace(text)
             coded = split.flatten().dictionary_encode()
             codes = coded.indices.to_numpy()
@@ -276,13 +277,13 @@ def score_texts(df: DataFrame, held_col: str, id_col: str = "doc_id", text_col:
         end, known = shared.value.end_score(), int(texts > 0)
 
         def total(per_word: np.ndarray) -> np.ndarray:
-            return np.bincount(row, per_word[codes], len(lengths))
+            return np.bincount(row, per_word[codes], len(lengths)).astype(per_word.dtype)
 
         def one(values: np.ndarray) -> pa.Array:
             return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
         return pa.table({"ids": theirs["ids"], "held": theirs["held"], "lengths": pa.array([(lengths + 1).astype(np.int32).tobytes()]),
-                         "symbols": pa.array([symbols.tobytes()]), "known": one(total(count > 0).astype(np.int64) + known),
+                         "symbols": pa.array([symbols.tobytes()]), "known": one(total((count > 0).astype(np.int64)) + known),
                          "base": one(total(base) + end), "within": one(total(within))})
 
     encoded = stage(

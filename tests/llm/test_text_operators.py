@@ -193,6 +193,17 @@ def test_scores_of_no_texts(spark):
     assert hmm.score_texts(spark.createDataFrame([], "doc_id long, text string, held boolean"), "held").collect() == []
     held_only = spark.createDataFrame([(1, "a b", True)], "doc_id long, text string, held boolean")
     assert hmm.score_texts(held_only, "held").first().train_tokens == 0
+    empty = spark.createDataFrame([(1, None, False), (2, "", False)], "doc_id long, text string, held boolean")
+    assert {(r.n_tokens, r.n_known, r.train_tokens) for r in hmm.score_texts(empty, "held").collect()} == {(1, 1, 2)}
+
+
+def test_every_block_of_documents_is_counted_alike(spark):
+    rows = 2 * hmm.BLOCK_ROWS - 1  # made up: as many words as the id's last digit, all known
+    words = F.array_join(F.array_repeat(F.lit("Ab"), (F.col("doc_id") % 10).cast("int")), " ")
+    df = spark.range(rows).coalesce(1).withColumnRenamed("id", "doc_id").withColumn("text", words).withColumn("held", F.lit(False))
+    found = hmm.score_texts(df, "held").select("doc_id", "n_tokens", "n_known", "train_tokens").collect()
+    total = sum(i % 10 + 1 for i in range(rows))
+    assert sorted(map(tuple, found)) == [(i, i % 10 + 1, i % 10 + 1, total) for i in range(rows)]
 
 
 def expected_by_hand(model: hmm.Model, symbols: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
