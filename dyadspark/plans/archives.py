@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from dyadspark.operators import manifest
 from dyadspark.sinks import files
 
+MAX_TASKS = 2000
 SHARD_STATUS = ("run_id string, label string, split string, batch_idx int, archive_idx int, "
                 "tar_path string, ok boolean, n_members int, error string, finished_at timestamp, "
                 "extracted boolean")
@@ -98,8 +99,8 @@ def ingest_archives(filelist: DataFrame, done_shards: DataFrame, source_root: st
     done_shards = _with_own_log(done_shards, log_path)
     pending = manifest.pending_archives(plan, done_shards)
     run_id = f"run-{uuid.uuid4().hex[:12]}"
-    # One shard per task, so a lost task repeats one download.
-    n = max(1, pending.count())
+    # One shard per task, so a lost task repeats one download; very many shards share tasks, whose start costs more.
+    n = min(max(1, pending.count()), MAX_TASKS)
     status = pending.repartition(n).mapInPandas(
         _fetch_and_extract(source_root, out_root, extract, run_id), SHARD_STATUS)
     status.drop("run_id").write.mode("append").parquet(os.path.join(log_path, f"run_id={run_id}"))

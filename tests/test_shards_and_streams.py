@@ -70,6 +70,18 @@ def test_ingest_archives_resumes(spark, scratch):
     assert second[0].ok and second[0].n_fetched == 0 and second[0].n_skipped == 2
 
 
+def test_many_shards_share_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_TASKS", 2)
+    cat = spark.createDataFrame([(f"V00_S1_I1_P{a}", "improvised", "dev", 0, a, a) for a in range(6)], CATALOG)
+    for a in range(6):
+        make_tar(f"{scratch}/src/improvised/dev/0000/000{a}.tar", [(f"V00_S1_I1_P{a}.wav", b"a")])
+    done = spark.createDataFrame([], archives.SHARD_STATUS)
+    batch = archives.ingest_archives(cat, done, f"{scratch}/src", f"{scratch}/out").first()
+    assert batch.ok and batch.n_fetched == 6
+    written = [f for _, _, names in os.walk(f"{scratch}/out/_done_shards") for f in names if f.startswith("part-")]
+    assert 1 <= len(written) <= 2
+
+
 def test_a_shard_from_the_web_goes_on_where_it_stopped(scratch, monkeypatch):
     shard = os.path.join(scratch, "shard.tar")
     make_tar(shard, [("V00_S1_I1_P1.wav", b"a" * 5000), ("V00_S1_I1_P1.json", b"{}")])
