@@ -73,3 +73,30 @@ def test_a_stored_catalog_is_read_by_label_and_split(spark, sf01, scratch):
 
 def test_statistics_read_the_catalog_once(spark, sf01):
     assert "filelist.parquet" not in plan_of(jobs.dataset_stats(spark, sf01))
+
+
+LISTING_JOBS = {
+    "fetch_assets": {},
+}
+
+
+@pytest.mark.parametrize("name", LISTING_JOBS)
+def test_requested_objects_do_not_shuffle_the_whole_listing(spark, sf01, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        plan = plan_of(getattr(jobs, name)(spark, sf01, **LISTING_JOBS[name]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [xxhash64(object_key" in plan
+
+
+def test_more_keys_than_can_be_sent_find_the_same_objects(spark, monkeypatch):
+    from dyadspark.operators import manifest
+    keys = spark.createDataFrame([("a",), ("b",), (None,)], "object_key string")
+    listing = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "object_key string, size_bytes long")
+    few, = manifest.narrowed(keys, listing)
+    assert sorted(r.object_key for r in few.collect()) == ["a", "b"]
+    monkeypatch.setattr(manifest, "MAX_SENT_KEYS", 1)
+    all_rows, = manifest.narrowed(keys, listing)
+    assert sorted(r.object_key for r in all_rows.collect()) == ["a", "b", "c"]
