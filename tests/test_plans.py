@@ -77,6 +77,7 @@ def test_statistics_read_the_catalog_once(spark, sf01):
 
 LISTING_JOBS = {
     "fetch_assets": {},
+    "ingest_recordings": {"dry_run": True},
     "bundle_features": {},
 }
 
