@@ -79,6 +79,7 @@ LISTING_JOBS = {
     "fetch_assets": {},
     "ingest_recordings": {"dry_run": True},
     "bundle_features": {},
+    "ingest_session_keys": {"dry_run": True},
 }
 
 
