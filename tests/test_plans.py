@@ -78,6 +78,7 @@ def test_statistics_read_the_catalog_once(spark, sf01):
 LISTING_JOBS = {
     "fetch_assets": {},
     "ingest_interaction_pairs": {"dry_run": True},
+    "ingest_random_sample": {"dry_run": True, "split": "train"},
     "ingest_recordings": {"dry_run": True},
     "bundle_features": {},
     "ingest_session_keys": {"dry_run": True},
