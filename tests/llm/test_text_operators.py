@@ -300,6 +300,12 @@ def test_quality_learns_from_all_of_several_thousand_texts(spark):
     assert len(model.spellings) == 6000
 
 
+def test_quality_counts_the_words_of_every_trusted_text(spark):
+    # Made-up words, each in one text only: leaving out any text would lose its word.
+    model = quality.train(spark.range(30_000).selectExpr("concat('word', translate(id, '0123456789', 'abcdefghij')) AS text"))
+    assert len(model.spellings) == 30_000
+
+
 def test_copies_do_not_exceed_the_training_sample(spark):
     copies = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id % 3) AS text", "0 AS toxic")
     rows = toxicity.training_rows(copies, ["toxic"], max_rows=600).toPandas()
